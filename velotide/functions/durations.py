@@ -30,7 +30,7 @@ def _c(x) -> Column:
 
 def seconds_between(start, end) -> Column:
     """end - start in whole seconds (negative when the clock went back)."""
-    return (F.unix_micros(_c(end)) - F.unix_micros(_c(start))).cast("long") // F.lit(1_000_000)
+    return F.floor((F.unix_micros(_c(end)) - F.unix_micros(_c(start))) / F.lit(1_000_000)).cast("long")
 
 
 def duration_text(seconds) -> Column:
@@ -44,8 +44,8 @@ def duration_text(seconds) -> Column:
     rest = s - days * F.lit(86400)
     clock = F.format_string(
         "%d:%02d:%02d",
-        (rest // F.lit(3600)).cast("long"),
-        ((rest % F.lit(3600)) // F.lit(60)).cast("long"),
+        F.floor(rest / F.lit(3600)).cast("long"),
+        F.floor((rest % F.lit(3600)) / F.lit(60)).cast("long"),
         (rest % F.lit(60)).cast("long"))
     day_part = F.when(days == 0, F.lit("")).otherwise(
         F.format_string("%d %s, ", days,

@@ -20,9 +20,10 @@ row per snapshot of its feed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from velotide.functions.durations import seconds_between
 from velotide.schemas import ATTRIBUTES, BIKE_KEY, STATE_COLUMNS, TRIP_COLUMNS
 
 
@@ -34,7 +35,8 @@ def annotate(accepted: DataFrame) -> DataFrame:
     """Add the per-bike sequence columns used by trips, spells and state.
 
     next_seen, next_reported, next_lat, next_lon: the bike's next observation.
-    prev_reported: last_reported of its previous observation.
+    prev_reported: last_reported of its previous observation (NULL for the first).
+    prev_next_time: next_time of its previous observation.
     spell_id: number of the spell the observation belongs to.
     spell_min_reported: least last_reported of the spell so far.
     """
@@ -45,21 +47,21 @@ def annotate(accepted: DataFrame) -> DataFrame:
            .withColumn("next_lat", F.lead("lat").over(w))
            .withColumn("next_lon", F.lead("lon").over(w))
            .withColumn("prev_reported", F.lag("last_reported").over(w))
-           .withColumn("_prev_next_time", F.lag("next_time").over(w)))
+           .withColumn("prev_next_time", F.lag("next_time").over(w)))
     starts = seq.withColumn(
         "_starts_spell",
-        F.when(F.col("_prev_next_time").isNull()
-               | (F.col("_prev_next_time") != F.col("system_update_time")), 1).otherwise(0))
+        F.when(F.col("prev_next_time").isNull()
+               | (F.col("prev_next_time") != F.col("system_update_time")), 1).otherwise(0))
     spells = starts.withColumn(
         "spell_id",
         F.sum("_starts_spell").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     ws = (Window.partitionBy(*BIKE_KEY, "spell_id").orderBy("system_update_time")
           .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (spells.withColumn("spell_min_reported", F.min("last_reported").over(ws))
-            .drop("_prev_next_time", "_starts_spell"))
+            .drop("_starts_spell"))
 
 
-def departs_after(col_prefix: str = "") -> F.Column:
+def departs_after() -> Column:
     """True for an observation after which the bike is absent from the next
     snapshot of its feed."""
     return (F.col("next_time").isNotNull()
@@ -106,13 +108,12 @@ def clock_regressions(annotated: DataFrame) -> DataFrame:
     return (annotated.where(F.col("last_reported") < F.col("prev_reported"))
             .select(*BIKE_KEY, "system_update_time",
                     F.col("prev_reported").alias("previous_reported"), "last_reported",
-                    ((F.unix_micros("prev_reported") - F.unix_micros("last_reported"))
-                     // F.lit(1_000_000)).alias("back_seconds")))
+                    seconds_between("last_reported", "prev_reported").alias("back_seconds")))
 
 
 def trips_with_metrics(trip_rows: DataFrame) -> DataFrame:
     """Trips with distance_km, duration_seconds and duration_text."""
-    from velotide.functions.durations import duration_text, seconds_between
+    from velotide.functions.durations import duration_text
     from velotide.functions.geo import trip_km
     secs = seconds_between("start_time", "end_time")
     return trip_rows.select(*TRIP_COLUMNS, trip_km().alias("distance_km"),

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velotide.operators import history, validation
+from velotide.functions.geo import DEFAULT_POINT
+from velotide.operators import analytics, history, search, usage, validation
 from velotide.schemas import OBSERVATION_COLUMNS, OBSERVATION_KEY, STATE_COLUMNS, TRIP_COLUMNS
 from velotide.sources.tables import sightings
 
@@ -21,6 +22,9 @@ from velotide.sources.tables import sightings
 # by the statistics page by default.
 ARCHIVE_NOW = "2026-12-07 00:00:00"
 DEFAULT_HOUR_WINDOW = 24.0
+# Time-travel instant and staging mark used by the archive's examples.
+STATE_AS_OF = "2026-12-04 12:00:00"
+PENDING_MARK = "2026-12-06 00:00:00"
 
 
 def archive_view(spark: SparkSession, data_dir: str) -> validation.ArchiveView:
@@ -66,3 +70,192 @@ def fleet_state_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def bike_presence_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unbroken runs of a bike being listed in consecutive snapshots."""
     return history.spells(annotated_history(spark, data_dir))
+
+
+def snapshot_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All accepted observations of one snapshot: the last accepted snapshot
+    of the feed whose id sorts first.
+
+    The feed and time are resolved first (a pass over that feed only), then
+    the slice is read with both as literal filters, which reach the scan.
+    """
+    raw = sightings(spark, data_dir)
+    feed = raw.agg(F.min("feed_id")).first()[0]
+    if feed is None:
+        return raw.select(*OBSERVATION_COLUMNS).limit(0)
+    tl = validation.ArchiveView(raw.where(F.col("feed_id") == feed)).timeline
+    t = tl.agg(F.max("system_update_time")).first()[0]
+    return history_at_snapshot(raw, feed, t)
+
+
+def history_at_snapshot(raw: DataFrame, feed: str, t) -> DataFrame:
+    """Accepted observations of snapshot (feed, t), with pushed-down filters."""
+    from velotide.functions.durations import instant
+    if t is None:
+        return raw.select(*OBSERVATION_COLUMNS).limit(0)
+    one = raw.where((F.col("feed_id") == feed) & (F.col("system_update_time") == instant(t)))
+    return validation.ArchiveView(one, broadcast_bound=1).accepted_rows()
+
+
+def pending_sightings(spark: SparkSession, data_dir: str, mark=PENDING_MARK) -> DataFrame:
+    """Observations of snapshots not yet applied, given the applied timeline
+    up to `mark`: accepted snapshots after the mark, whole.
+
+    Acceptance is decided per snapshot, so the mark filters the raw scan
+    before validation.
+    """
+    from velotide.functions.durations import instant
+    raw = sightings(spark, data_dir).where(F.col("system_update_time") > instant(mark))
+    return validation.ArchiveView(raw).accepted_rows()
+
+
+def state_as_of(spark: SparkSession, data_dir: str, at=STATE_AS_OF) -> DataFrame:
+    """Bike state as it stood at `at`: the history job over the snapshots up
+    to it (the filter reaches the scan)."""
+    from velotide.functions.durations import instant
+    raw = sightings(spark, data_dir).where(F.col("system_update_time") <= instant(at))
+    view = validation.ArchiveView(raw)
+    return history.state(history.annotate(view.accepted)).select(*STATE_COLUMNS)
+
+
+def great_circle_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Straight-line km of every trip (NULL while open)."""
+    from velotide.functions.geo import trip_km
+    return trips_from_history(spark, data_dir).select(
+        "feed_id", "system_id", "bike_id", "start_time", "end_time", trip_km().alias("distance_km"))
+
+
+def distance_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closed-trip distances in the three unit codes: K, N and the mile fallback."""
+    from velotide.functions.geo import distance
+    t = trips_from_history(spark, data_dir).where(F.col("end_time").isNotNull())
+    args = ("start_lat", "start_lon", "end_lat", "end_lon")
+    return t.select("feed_id", "system_id", "bike_id", "start_time",
+                    distance(*args, units="K").alias("km"),
+                    distance(*args, units="N").alias("nm"),
+                    distance(*args, units="M").alias("mi"))
+
+
+def trip_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trip with distance, signed duration seconds and duration text."""
+    return history.trips_with_metrics(trips_from_history(spark, data_dir))
+
+
+def closed_trips_in_window(spark: SparkSession, data_dir: str, now=ARCHIVE_NOW,
+                           hour_window=DEFAULT_HOUR_WINDOW) -> DataFrame:
+    """Closed trips that started strictly after now - hour_window."""
+    return usage.closed_since(trips_from_history(spark, data_dir), now, hour_window)
+
+
+def usage_by_bike(spark: SparkSession, data_dir: str, now=ARCHIVE_NOW,
+                  hour_window=DEFAULT_HOUR_WINDOW) -> DataFrame:
+    """Per-bike km, rented time and trips in the window, most travelled first."""
+    t = usage.closed_since(trips_from_history(spark, data_dir), now, hour_window)
+    return usage.most_travelled_first(usage.usage_by_bike(t))
+
+
+def usage_total(spark: SparkSession, data_dir: str, now=ARCHIVE_NOW,
+                hour_window=DEFAULT_HOUR_WINDOW) -> DataFrame:
+    """Fleet-wide km, rented time and trips in the window: one row."""
+    t = usage.closed_since(trips_from_history(spark, data_dir), now, hour_window)
+    return usage.usage_total(usage.usage_by_bike(t))
+
+
+def usage_report(spark: SparkSession, data_dir: str, now=ARCHIVE_NOW,
+                 hour_window=DEFAULT_HOUR_WINDOW) -> DataFrame:
+    """The statistics answer: {global, by_bikes} in one row."""
+    t = usage.closed_since(trips_from_history(spark, data_dir), now, hour_window)
+    return usage.usage_report(usage.usage_by_bike(t))
+
+
+def available_bikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bikes that can be rented now."""
+    return search.available(fleet_state_from_history(spark, data_dir))
+
+
+def recently_freed_bikes(spark: SparkSession, data_dir: str, now=ARCHIVE_NOW,
+                         free_since=search.DEFAULT_FREE_SINCE_MINUTES) -> DataFrame:
+    """Bikes freed within the last free_since minutes."""
+    return search.freed_within(fleet_state_from_history(spark, data_dir), now, free_since)
+
+
+def bikes_within_radius(spark: SparkSession, data_dir: str, lat=DEFAULT_POINT[0],
+                        lon=DEFAULT_POINT[1],
+                        max_distance=search.DEFAULT_MAX_DISTANCE_M) -> DataFrame:
+    """State rows strictly closer than max_distance metres to the point."""
+    return search.within_radius(fleet_state_from_history(spark, data_dir), lat, lon, max_distance)
+
+
+def nearby_free_bikes(spark: SparkSession, data_dir: str, now=ARCHIVE_NOW) -> DataFrame:
+    """The free-bike search with its default parameters, nearest first."""
+    return search.nearby_free_bikes(fleet_state_from_history(spark, data_dir), now)
+
+
+def fleet_availability_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.availability_series(accepted_sightings(spark, data_dir))
+
+
+def station_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.station_occupancy(accepted_sightings(spark, data_dir))
+
+
+def hourly_trip_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.hourly_trip_flow(trips_from_history(spark, data_dir))
+
+
+def daily_usage_by_bike(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.daily_usage_by_bike(trips_from_history(spark, data_dir))
+
+
+def long_idle_bikes(spark: SparkSession, data_dir: str, now=ARCHIVE_NOW,
+                    idle_hours: float = 24.0) -> DataFrame:
+    return analytics.long_idle_bikes(fleet_state_from_history(spark, data_dir), now, idle_hours)
+
+
+def overdue_open_trips(spark: SparkSession, data_dir: str, now=ARCHIVE_NOW,
+                       limit_hours: float = 12.0) -> DataFrame:
+    return analytics.overdue_open_trips(trips_from_history(spark, data_dir), now, limit_hours)
+
+
+def origin_destination_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.origin_destination_grid(trips_from_history(spark, data_dir))
+
+
+def low_range_available_bikes(spark: SparkSession, data_dir: str,
+                              threshold_m: int = 5000) -> DataFrame:
+    return analytics.low_range_available(fleet_state_from_history(spark, data_dir), threshold_m)
+
+
+def clock_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.clock_regressions(annotated_history(spark, data_dir))
+
+
+def approx_distinct_bikes_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.approx_distinct_bikes_per_day(accepted_sightings(spark, data_dir))
+
+
+def trip_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.duration_quantiles(trips_from_history(spark, data_dir))
+
+
+def top_bikes_by_distance(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    return analytics.top_bikes_by_distance(trips_from_history(spark, data_dir), k)
+
+
+def bike_id_rotation_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    ann = annotated_history(spark, data_dir)
+    return analytics.bike_id_rotation(history.state(ann), history.trips(ann))
+
+
+def sighting_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return validation.sighting_quality(sightings(spark, data_dir))
+
+
+def bike_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    view = archive_view(spark, data_dir)
+    return analytics.bike_utilisation(view.accepted, view.timeline)
+
+
+def snapshot_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    view = archive_view(spark, data_dir)
+    return analytics.snapshot_transitions(history.annotate(view.accepted), view.timeline)

@@ -94,3 +94,243 @@ SELECT feed_id, system_id, bike_id, min(system_update_time) AS first_seen,
        bool_or(next_seen IS NULL AND next_time IS NULL) AS open
 FROM spelled GROUP BY feed_id, system_id, bike_id, spell_id
 """
+
+
+def km_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    """The great-circle km expression in SQL, over four column expressions."""
+    a1, b1, a2, b2 = (f"CAST({x} AS DOUBLE)" for x in (lat1, lon1, lat2, lon2))
+    cos = (f"(sin(pi() * {a1} / 180.0) * sin(pi() * {a2} / 180.0) + "
+           f"cos(pi() * {a1} / 180.0) * cos(pi() * {a2} / 180.0) * cos(pi() * ({b1} - {b2}) / 180.0))")
+    clamped = f"(CASE WHEN {cos} > 1.0 THEN 1.0 WHEN {cos} < -1.0 THEN -1.0 ELSE {cos} END)"
+    return (f"(CASE WHEN {a1} = {a2} AND {b1} = {b2} THEN 0.0 "
+            f"ELSE acos({clamped}) * 180.0 / pi() * 60.0 * 1.1515 * 1.609344 END)")
+
+
+def seconds_sql(start: str, end: str) -> str:
+    return f"CAST(floor((epoch_us({end}) - epoch_us({start})) / 1000000.0) AS BIGINT)"
+
+
+def duration_text_sql(secs: str) -> str:
+    days = f"CAST(floor({secs} / 86400.0) AS BIGINT)"
+    rest = f"({secs} - 86400 * {days})"
+    clock = (f"printf('%d:%02d:%02d', CAST(floor({rest} / 3600.0) AS BIGINT), "
+             f"CAST(floor(({rest} % 3600) / 60.0) AS BIGINT), CAST({rest} % 60 AS BIGINT))")
+    return (f"(CASE WHEN {secs} IS NULL THEN NULL WHEN {days} = 0 THEN {clock} "
+            f"ELSE printf('%d %s, ', {days}, CASE WHEN abs({days}) = 1 THEN 'day' ELSE 'days' END) "
+            f"|| {clock} END)")
+
+
+TRIP_KM = km_sql("start_lat", "start_lon", "end_lat", "end_lon")
+ARCHIVE_NOW_SQL = "TIMESTAMPTZ '2026-12-07 00:00:00+00'"
+POINT = ("48.731243", "2.171251")
+
+STATE_AS_OF_SQL = FLEET_STATE_FROM_HISTORY_SQL.replace(
+    "dist AS (SELECT DISTINCT * FROM bike_sightings)",
+    "dist AS (SELECT DISTINCT * FROM bike_sightings "
+    "WHERE system_update_time <= TIMESTAMPTZ '2026-12-04 12:00:00+00')")
+
+PENDING_SIGHTINGS_SQL = ("WITH " + ACCEPTED_SIGHTINGS_CTE +
+                         "SELECT * FROM accepted "
+                         "WHERE system_update_time > TIMESTAMPTZ '2026-12-06 00:00:00+00'")
+
+SNAPSHOT_SLICE_SQL = "WITH " + TIMELINE_CTE + """
+SELECT a.* FROM accepted a
+WHERE a.feed_id = (SELECT min(feed_id) FROM bike_sightings)
+  AND a.system_update_time = (SELECT max(system_update_time) FROM timeline
+                              WHERE feed_id = (SELECT min(feed_id) FROM bike_sightings))
+"""
+
+GREAT_CIRCLE_DISTANCE_SQL = ("WITH " + SEQUENCE_CTE +
+                             f"SELECT feed_id, system_id, bike_id, start_time, end_time, "
+                             f"{TRIP_KM} AS distance_km FROM trips")
+
+DISTANCE_UNITS_SQL = "WITH " + SEQUENCE_CTE + f"""
+SELECT feed_id, system_id, bike_id, start_time,
+       {TRIP_KM} AS km, {TRIP_KM} / 1.609344 * 0.8684 AS nm, {TRIP_KM} / 1.609344 AS mi
+FROM trips WHERE end_time IS NOT NULL
+"""
+
+TRIP_METRICS_SQL = "WITH " + SEQUENCE_CTE + f"""
+SELECT *, {TRIP_KM} AS distance_km, {seconds_sql('start_time', 'end_time')} AS duration_seconds,
+       {duration_text_sql(seconds_sql('start_time', 'end_time'))} AS duration_text
+FROM trips
+"""
+
+_WINDOW_TRIPS = ("window_trips AS (SELECT * FROM trips WHERE end_time IS NOT NULL AND "
+                 f"start_time > {ARCHIVE_NOW_SQL} - INTERVAL 24 HOUR)")
+
+CLOSED_TRIPS_IN_WINDOW_SQL = "WITH " + SEQUENCE_CTE + ", " + _WINDOW_TRIPS + " SELECT * FROM window_trips"
+
+USAGE_BY_BIKE_SQL = "WITH " + SEQUENCE_CTE + ", " + _WINDOW_TRIPS + f""",
+by_bike AS (
+  SELECT system_id, bike_id, sum({TRIP_KM}) AS total_distance,
+         sum({seconds_sql('start_time', 'end_time')})::BIGINT AS total_seconds,
+         count(*)::BIGINT AS total_trip_count
+  FROM window_trips GROUP BY system_id, bike_id)
+SELECT system_id, bike_id, total_distance, total_seconds,
+       {duration_text_sql('total_seconds')} AS total_time, total_trip_count
+FROM by_bike ORDER BY total_distance DESC, system_id, bike_id
+"""
+
+USAGE_TOTAL_SQL = "WITH " + SEQUENCE_CTE + ", " + _WINDOW_TRIPS + f""",
+tot AS (
+  SELECT sum({TRIP_KM}) AS total_distance,
+         sum({seconds_sql('start_time', 'end_time')})::BIGINT AS total_seconds,
+         count(*)::BIGINT AS total_trip_count
+  FROM window_trips)
+SELECT total_distance, total_seconds, {duration_text_sql('total_seconds')} AS total_time,
+       total_trip_count FROM tot
+"""
+
+_AVAILABLE = "is_free AND NOT is_reserved AND NOT is_disabled"
+
+AVAILABLE_BIKES_SQL = "WITH " + SEQUENCE_CTE + f"SELECT * FROM state WHERE {_AVAILABLE}"
+
+RECENTLY_FREED_BIKES_SQL = ("WITH " + SEQUENCE_CTE + "SELECT * FROM state WHERE free_state_start > "
+                            f"{ARCHIVE_NOW_SQL} - INTERVAL 1440 MINUTE")
+
+_STATE_DISTANCE = km_sql(POINT[0], POINT[1], "lat", "lon") + " * 1000.0"
+
+BIKES_WITHIN_RADIUS_SQL = "WITH " + SEQUENCE_CTE + f"""
+SELECT * FROM (SELECT *, {_STATE_DISTANCE} AS distance FROM state) s WHERE distance < 500000
+"""
+
+NEARBY_FREE_BIKES_SQL = "WITH " + SEQUENCE_CTE + f"""
+SELECT feed_id, system_id, bike_id, lat, lon, vehicle_type_id, current_range_meters, distance,
+       free_state_start
+FROM (SELECT *, {_STATE_DISTANCE} AS distance FROM state) s
+WHERE {_AVAILABLE} AND free_state_start > {ARCHIVE_NOW_SQL} - INTERVAL 1440 MINUTE
+  AND distance < 500000
+ORDER BY distance, system_id, bike_id
+"""
+
+FLEET_AVAILABILITY_SERIES_SQL = "WITH " + ACCEPTED_SIGHTINGS_CTE + """
+SELECT feed_id, system_update_time, count(*)::BIGINT AS n_listed,
+       count(*) FILTER (WHERE NOT is_reserved AND NOT is_disabled)::BIGINT AS n_available,
+       count(*) FILTER (WHERE is_reserved)::BIGINT AS n_reserved,
+       count(*) FILTER (WHERE is_disabled)::BIGINT AS n_disabled
+FROM accepted GROUP BY feed_id, system_update_time
+"""
+
+STATION_OCCUPANCY_SQL = "WITH " + ACCEPTED_SIGHTINGS_CTE + """
+SELECT feed_id, system_update_time, station_id, count(*)::BIGINT AS n_bikes,
+       count(*) FILTER (WHERE NOT is_reserved AND NOT is_disabled)::BIGINT AS n_available
+FROM accepted WHERE station_id IS NOT NULL GROUP BY feed_id, system_update_time, station_id
+"""
+
+HOURLY_TRIP_FLOW_SQL = "WITH " + SEQUENCE_CTE + f""",
+ev AS (
+  SELECT feed_id, date_trunc('hour', start_time) AS hour, 1 AS s, 0 AS e, {TRIP_KM} AS km FROM trips
+  UNION ALL
+  SELECT feed_id, date_trunc('hour', end_time), 0, 1, NULL FROM trips WHERE end_time IS NOT NULL)
+SELECT feed_id, hour, sum(s)::BIGINT AS n_started, sum(e)::BIGINT AS n_ended, sum(km) AS km_started
+FROM ev GROUP BY feed_id, hour
+"""
+
+DAILY_USAGE_BY_BIKE_SQL = "WITH " + SEQUENCE_CTE + f"""
+SELECT feed_id, system_id, bike_id, CAST(start_time AS DATE) AS day, count(*)::BIGINT AS n_trips,
+       sum({TRIP_KM}) AS total_km,
+       sum({seconds_sql('start_time', 'end_time')})::BIGINT AS total_seconds
+FROM trips WHERE end_time IS NOT NULL GROUP BY ALL
+"""
+
+LONG_IDLE_BIKES_SQL = "WITH " + SEQUENCE_CTE + f"""
+SELECT feed_id, system_id, bike_id, lat, lon, free_state_start,
+       {seconds_sql('free_state_start', ARCHIVE_NOW_SQL)} AS idle_seconds
+FROM state WHERE is_free AND free_state_start <= {ARCHIVE_NOW_SQL} - INTERVAL 24 HOUR
+"""
+
+OVERDUE_OPEN_TRIPS_SQL = "WITH " + SEQUENCE_CTE + f"""
+SELECT *, {seconds_sql('start_time', ARCHIVE_NOW_SQL)} AS away_seconds
+FROM trips WHERE end_time IS NULL AND start_time <= {ARCHIVE_NOW_SQL} - INTERVAL 12 HOUR
+"""
+
+ORIGIN_DESTINATION_GRID_SQL = "WITH " + SEQUENCE_CTE + f"""
+SELECT feed_id,
+       CAST(floor(CAST(start_lat AS DOUBLE) * 100) AS INTEGER) AS from_lat_cell,
+       CAST(floor(CAST(start_lon AS DOUBLE) * 100) AS INTEGER) AS from_lon_cell,
+       CAST(floor(CAST(end_lat AS DOUBLE) * 100) AS INTEGER) AS to_lat_cell,
+       CAST(floor(CAST(end_lon AS DOUBLE) * 100) AS INTEGER) AS to_lon_cell,
+       count(*)::BIGINT AS n_trips, sum({TRIP_KM}) AS total_km
+FROM trips WHERE end_time IS NOT NULL GROUP BY ALL
+"""
+
+LOW_RANGE_AVAILABLE_BIKES_SQL = "WITH " + SEQUENCE_CTE + f"""
+SELECT feed_id, system_id, bike_id, lat, lon, vehicle_type_id, current_range_meters, station_id
+FROM state WHERE {_AVAILABLE} AND current_range_meters > 0 AND current_range_meters < 5000
+"""
+
+CLOCK_REGRESSIONS_SQL = "WITH " + SEQUENCE_CTE + f"""
+SELECT feed_id, system_id, bike_id, system_update_time, prev_reported AS previous_reported,
+       last_reported, {seconds_sql('last_reported', 'prev_reported')} AS back_seconds
+FROM seq WHERE last_reported < prev_reported
+"""
+
+TOP_BIKES_BY_DISTANCE_SQL = "WITH " + SEQUENCE_CTE + f""",
+per_bike AS (
+  SELECT system_id, bike_id, sum({TRIP_KM}) AS total_km, count(*)::BIGINT AS n_trips
+  FROM trips WHERE end_time IS NOT NULL GROUP BY system_id, bike_id)
+SELECT CAST(row_number() OVER (ORDER BY total_km DESC, system_id, bike_id) AS INTEGER) AS rank,
+       system_id, bike_id, total_km, n_trips
+FROM per_bike ORDER BY rank LIMIT 10
+"""
+
+BIKE_ID_ROTATION_CHECK_SQL = "WITH " + SEQUENCE_CTE + """,
+b AS (SELECT feed_id, count(*)::BIGINT AS n_bikes, count(*) FILTER (WHERE NOT is_free)::BIGINT AS n_open
+      FROM state GROUP BY feed_id),
+c AS (SELECT feed_id, count(*)::BIGINT AS n_closed_trips FROM trips WHERE end_time IS NOT NULL
+      GROUP BY feed_id)
+SELECT b.feed_id, n_bikes, n_open, coalesce(n_closed_trips, 0)::BIGINT AS n_closed_trips,
+       n_open / n_bikes AS open_share, n_open / n_bikes > 0.5 AS suspect
+FROM b LEFT JOIN c USING (feed_id)
+"""
+
+SIGHTING_QUALITY_REPORT_SQL = "WITH " + ACCEPTED_SIGHTINGS_CTE + """,
+r AS (SELECT feed_id, count(*)::BIGINT AS n_rows,
+             count(*) FILTER (WHERE rental_uri_android = '')::BIGINT AS n_empty_android,
+             count(*) FILTER (WHERE rental_uri_ios = '')::BIGINT AS n_empty_ios,
+             count(*) FILTER (WHERE station_id IS NULL)::BIGINT AS n_no_station
+      FROM bike_sightings GROUP BY feed_id),
+d AS (SELECT feed_id, count(*) AS n_distinct FROM dist GROUP BY feed_id),
+c AS (SELECT s.feed_id, count(c.feed_id)::BIGINT AS n_conflict_snapshots
+      FROM (SELECT DISTINCT feed_id FROM bike_sightings) s
+      LEFT JOIN conflicted c USING (feed_id) GROUP BY s.feed_id)
+SELECT feed_id, n_rows, (n_rows - n_distinct)::BIGINT AS n_repeats, n_conflict_snapshots,
+       n_empty_android, n_empty_ios, n_no_station
+FROM r JOIN d USING (feed_id) JOIN c USING (feed_id)
+"""
+
+BIKE_UTILISATION_SQL = "WITH " + TIMELINE_CTE + """,
+rem AS (SELECT feed_id, system_update_time AS first_seen,
+               count(*) OVER (PARTITION BY feed_id ORDER BY system_update_time DESC) AS n_span
+        FROM timeline),
+b AS (SELECT feed_id, system_id, bike_id, min(system_update_time) AS first_seen,
+             count(*) AS n_listed FROM accepted GROUP BY ALL)
+SELECT feed_id, system_id, bike_id, n_span::BIGINT AS n_span, n_listed::BIGINT AS n_listed,
+       1.0 - n_listed / n_span AS away_share
+FROM b JOIN rem USING (feed_id, first_seen)
+"""
+
+SNAPSHOT_TRANSITIONS_SQL = "WITH " + SEQUENCE_CTE + """,
+ev AS (
+  SELECT feed_id, system_update_time,
+         CASE WHEN prev_reported IS NULL THEN 1 ELSE 0 END AS n_new,
+         CASE WHEN prev_reported IS NOT NULL AND prev_next_time = system_update_time THEN 1 ELSE 0 END AS n_stayed,
+         CASE WHEN prev_reported IS NOT NULL AND prev_next_time <> system_update_time THEN 1 ELSE 0 END AS n_returned,
+         0 AS n_departed
+  FROM seq
+  UNION ALL
+  SELECT feed_id, next_time, 0, 0, 0, 1 FROM seq
+  WHERE next_time IS NOT NULL AND (next_seen IS NULL OR next_seen <> next_time)),
+cnt AS (SELECT feed_id, system_update_time, sum(n_new) AS n_new, sum(n_stayed) AS n_stayed,
+               sum(n_returned) AS n_returned, sum(n_departed) AS n_departed
+        FROM ev GROUP BY ALL),
+later AS (SELECT feed_id, system_update_time FROM (
+            SELECT feed_id, system_update_time,
+                   lag(system_update_time) OVER (PARTITION BY feed_id ORDER BY system_update_time) AS p
+            FROM timeline) t WHERE p IS NOT NULL)
+SELECT l.feed_id, l.system_update_time,
+       coalesce(n_new, 0)::BIGINT AS n_new, coalesce(n_stayed, 0)::BIGINT AS n_stayed,
+       coalesce(n_returned, 0)::BIGINT AS n_returned, coalesce(n_departed, 0)::BIGINT AS n_departed
+FROM later l LEFT JOIN cnt USING (feed_id, system_update_time)
+"""
