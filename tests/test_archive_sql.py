@@ -39,6 +39,14 @@ CASES = [
     ("sighting_quality_report", archive.sighting_quality_report, archive_sql.SIGHTING_QUALITY_REPORT_SQL),
     ("bike_utilisation", archive.bike_utilisation, archive_sql.BIKE_UTILISATION_SQL),
     ("snapshot_transitions", archive.snapshot_transitions, archive_sql.SNAPSHOT_TRANSITIONS_SQL),
+    ("returned_bikes", archive.returned_bikes, archive_sql.RETURNED_BIKES_SQL),
+    ("departed_bikes", archive.departed_bikes, archive_sql.DEPARTED_BIKES_SQL),
+    ("close_returned_trips", archive.close_returned_trips, archive_sql.CLOSE_RETURNED_TRIPS_SQL),
+    ("open_departure_trips", archive.open_departure_trips, archive_sql.OPEN_DEPARTURE_TRIPS_SQL),
+    ("upsert_bike_state", archive.upsert_bike_state, archive_sql.UPSERT_BIKE_STATE_SQL),
+    ("mark_absent_bikes", archive.mark_absent_bikes, archive_sql.MARK_ABSENT_BIKES_SQL),
+    ("apply_snapshot", archive.apply_snapshot, archive_sql.APPLY_SNAPSHOT_SQL),
+    ("latest_trip_per_bike", archive.latest_trip_per_bike, archive_sql.LATEST_TRIP_PER_BIKE_SQL),
 ]
 
 ORDERED = {"usage_by_bike", "nearby_free_bikes", "top_bikes_by_distance"}

@@ -47,7 +47,10 @@ def distance_miles(lat1, lon1, lat2, lon2) -> Column:
              + F.cos(_rad(a1)) * F.cos(_rad(a2)) * F.cos(_rad(b1 - b2)))
     # Clamp with CASE rather than least/greatest: those skip NULLs and would
     # turn a missing coordinate into a distance.
-    clamped = F.when(cos_c > 1.0, F.lit(1.0)).when(cos_c < -1.0, F.lit(-1.0)).otherwise(cos_c)
+    # NaN passes through first: Spark orders NaN above every number, so
+    # `NaN > 1` is true and would otherwise clamp a NaN input to 0 km.
+    clamped = (F.when(F.isnan(cos_c), cos_c).when(cos_c > 1.0, F.lit(1.0))
+               .when(cos_c < -1.0, F.lit(-1.0)).otherwise(cos_c))
     miles = F.acos(clamped) * F.lit(180.0) / F.lit(math.pi)
     miles = miles * F.lit(MILES_PER_DEGREE_FACTORS[0]) * F.lit(MILES_PER_DEGREE_FACTORS[1])
     return F.when((a1 == a2) & (b1 == b2), F.lit(0.0)).otherwise(miles)

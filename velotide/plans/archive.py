@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velotide.functions.geo import DEFAULT_POINT
-from velotide.operators import analytics, history, search, usage, validation
+from velotide.operators import analytics, history, search, tracking, usage, validation
 from velotide.schemas import OBSERVATION_COLUMNS, OBSERVATION_KEY, STATE_COLUMNS, TRIP_COLUMNS
 from velotide.sources.tables import sightings
 
@@ -259,3 +259,83 @@ def bike_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     view = archive_view(spark, data_dir)
     return analytics.snapshot_transitions(history.annotate(view.accepted), view.timeline)
+
+
+class LastSnapshotSplit:
+    """The archive split at each feed's last accepted snapshot T.
+
+    `snapshot` holds the observations of T; `prior_state` and `prior_trips`
+    are the history jobs over the archive without T.  Everything stays
+    partitioned by bike: T's rows are those whose next_time is NULL, and the
+    prior timeline ends one snapshot earlier (a broadcast of one row per
+    feed marks which next_time pointed at T).
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        view = archive_view(spark, data_dir)
+        acc = view.accepted
+        last = F.broadcast(view.timeline.groupBy("feed_id")
+                           .agg(F.max("system_update_time").alias("_last")))
+        self.snapshot = acc.where(F.col("next_time").isNull()).select(*OBSERVATION_COLUMNS)
+        prior = (acc.where(F.col("next_time").isNotNull()).join(last, "feed_id")
+                 .withColumn("next_time", F.when(F.col("next_time") != F.col("_last"),
+                                                 F.col("next_time")))
+                 .drop("_last"))
+        ann = history.annotate(prior)
+        self.prior_state = history.state(ann).select(*STATE_COLUMNS)
+        self.prior_trips = history.trips(ann).select(*TRIP_COLUMNS)
+
+
+def returned_bikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observations of the last snapshot of bikes that were away: returns."""
+    sp = LastSnapshotSplit(spark, data_dir)
+    return tracking.returned(sp.snapshot, sp.prior_state)
+
+
+def departed_bikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bikes free before the last snapshot and missing from it: departures."""
+    sp = LastSnapshotSplit(spark, data_dir)
+    return tracking.departed(sp.prior_state, sp.snapshot)
+
+
+def close_returned_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips closed by the last snapshot."""
+    sp = LastSnapshotSplit(spark, data_dir)
+    return tracking.close_trips(sp.prior_trips, tracking.returned(sp.snapshot, sp.prior_state))
+
+
+def open_departure_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips opened by the last snapshot."""
+    sp = LastSnapshotSplit(spark, data_dir)
+    return tracking.open_trips(tracking.departed(sp.prior_state, sp.snapshot))
+
+
+def upsert_bike_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New state rows of the bikes listed in the last snapshot."""
+    sp = LastSnapshotSplit(spark, data_dir)
+    return tracking.upsert(sp.prior_state, sp.snapshot)
+
+
+def mark_absent_bikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New state rows of known bikes missing from the last snapshot."""
+    sp = LastSnapshotSplit(spark, data_dir)
+    return tracking.mark_absent(sp.prior_state, sp.snapshot)
+
+
+def apply_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The state after applying each feed's last snapshot to the prior state."""
+    sp = LastSnapshotSplit(spark, data_dir)
+    state, _ = tracking.apply_snapshot(sp.prior_state, sp.prior_trips, sp.snapshot)
+    return state
+
+
+def apply_snapshot_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips after applying each feed's last snapshot."""
+    sp = LastSnapshotSplit(spark, data_dir)
+    _, trips = tracking.apply_snapshot(sp.prior_state, sp.prior_trips, sp.snapshot)
+    return trips
+
+
+def latest_trip_per_bike(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bike's trip with the greatest start time."""
+    return history.latest_trip(trips_from_history(spark, data_dir)).select(*TRIP_COLUMNS)

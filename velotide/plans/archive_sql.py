@@ -19,19 +19,16 @@ accepted AS (
                     WHERE c.feed_id = d.feed_id AND c.system_update_time = d.system_update_time))
 """
 
-# Accepted snapshots with the feed's next accepted snapshot time.
-TIMELINE_CTE = ACCEPTED_SIGHTINGS_CTE + """,
-timeline AS (
+# History over an accepted-observation relation {src}; every CTE name gets
+# the prefix {p}: the timeline, the per-bike sequence, spells, trips and state.
+HISTORY_TEMPLATE = """
+{p}timeline AS (
   SELECT feed_id, system_update_time,
          lead(system_update_time) OVER (PARTITION BY feed_id ORDER BY system_update_time) AS next_time,
          n_bikes
   FROM (SELECT feed_id, system_update_time, count(*) AS n_bikes
-        FROM accepted GROUP BY feed_id, system_update_time) s)
-"""
-
-# Per-bike sequence: next observation, spell numbering and spell minimum.
-SEQUENCE_CTE = TIMELINE_CTE + """,
-seq AS (
+        FROM {src} GROUP BY feed_id, system_update_time) s),
+{p}seq AS (
   SELECT a.*, t.next_time,
     lead(a.system_update_time) OVER w AS next_seen,
     lead(a.last_reported) OVER w AS next_reported,
@@ -39,33 +36,48 @@ seq AS (
     lead(a.lon) OVER w AS next_lon,
     lag(a.last_reported) OVER w AS prev_reported,
     lag(t.next_time) OVER w AS prev_next_time
-  FROM accepted a JOIN timeline t USING (feed_id, system_update_time)
+  FROM {src} a JOIN {p}timeline t USING (feed_id, system_update_time)
   WINDOW w AS (PARTITION BY a.feed_id, a.system_id, a.bike_id ORDER BY a.system_update_time)),
-spelled AS (
+{p}spelled AS (
   SELECT *, sum(CASE WHEN prev_next_time IS NULL OR prev_next_time <> system_update_time
                      THEN 1 ELSE 0 END)
             OVER (PARTITION BY feed_id, system_id, bike_id ORDER BY system_update_time
                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS spell_id
-  FROM seq),
-trips AS (
+  FROM {p}seq),
+{p}trips AS (
   SELECT feed_id, system_id, bike_id, last_reported AS start_time, next_reported AS end_time,
          lat AS start_lat, lon AS start_lon, next_lat AS end_lat, next_lon AS end_lon,
          pricing_plan_id
-  FROM seq
+  FROM {p}seq
   WHERE next_time IS NOT NULL AND (next_seen IS NULL OR next_seen <> next_time)),
-spell_min AS (
+{p}spell_min AS (
   SELECT feed_id, system_id, bike_id, spell_id, min(last_reported) AS spell_min_reported
-  FROM spelled GROUP BY feed_id, system_id, bike_id, spell_id),
-state AS (
+  FROM {p}spelled GROUP BY feed_id, system_id, bike_id, spell_id),
+{p}state AS (
   SELECT s.feed_id, s.system_id, s.bike_id, s.lat, s.lon, s.is_reserved, s.is_disabled,
          s.vehicle_type_id, s.last_reported, s.current_range_meters, s.station_id,
          s.pricing_plan_id, s.rental_uri_android, s.rental_uri_ios,
          s.next_time IS NULL AS is_free,
          CASE WHEN s.next_time IS NULL THEN m.spell_min_reported END AS free_state_start
-  FROM spelled s JOIN spell_min m USING (feed_id, system_id, bike_id, spell_id)
+  FROM {p}spelled s JOIN {p}spell_min m USING (feed_id, system_id, bike_id, spell_id)
   WHERE s.next_seen IS NULL)
 """
 
+# Accepted snapshots with the feed's next accepted snapshot time, and the
+# per-bike history over the whole archive.
+SEQUENCE_CTE = ACCEPTED_SIGHTINGS_CTE + "," + HISTORY_TEMPLATE.format(p="", src="accepted")
+TIMELINE_CTE = SEQUENCE_CTE
+
+# The archive split at each feed's last accepted snapshot: `snap` holds its
+# observations, the prior_ relations are the history without it.
+PRIOR_CTE = SEQUENCE_CTE + """,
+last_snap AS (SELECT feed_id, max(system_update_time) AS t FROM accepted GROUP BY feed_id),
+prior_accepted AS (SELECT a.* FROM accepted a JOIN last_snap l USING (feed_id)
+                   WHERE a.system_update_time < l.t),
+snap AS (SELECT a.* FROM accepted a JOIN last_snap l USING (feed_id)
+         WHERE a.system_update_time = l.t),
+""" + HISTORY_TEMPLATE.format(p="prior_", src="prior_accepted")
+
 ACCEPTED_SIGHTINGS_SQL = "WITH " + ACCEPTED_SIGHTINGS_CTE + "SELECT * FROM accepted"
 
 DUPLICATE_SIGHTING_KEYS_SQL = """
@@ -334,3 +346,65 @@ SELECT l.feed_id, l.system_update_time,
        coalesce(n_returned, 0)::BIGINT AS n_returned, coalesce(n_departed, 0)::BIGINT AS n_departed
 FROM later l LEFT JOIN cnt USING (feed_id, system_update_time)
 """
+
+
+RETURNED_BIKES_SQL = "WITH " + PRIOR_CTE + """
+SELECT s.* FROM snap s
+WHERE EXISTS (SELECT 1 FROM prior_state p WHERE NOT p.is_free AND p.feed_id = s.feed_id
+              AND p.system_id = s.system_id AND p.bike_id = s.bike_id)
+"""
+
+DEPARTED_BIKES_SQL = "WITH " + PRIOR_CTE + """
+SELECT p.* FROM prior_state p
+WHERE p.is_free AND NOT EXISTS (SELECT 1 FROM snap s WHERE p.feed_id = s.feed_id
+                                AND p.system_id = s.system_id AND p.bike_id = s.bike_id)
+"""
+
+CLOSE_RETURNED_TRIPS_SQL = "WITH " + PRIOR_CTE + """
+SELECT t.feed_id, t.system_id, t.bike_id, t.start_time, s.last_reported AS end_time,
+       t.start_lat, t.start_lon, s.lat AS end_lat, s.lon AS end_lon, t.pricing_plan_id
+FROM prior_trips t JOIN snap s USING (feed_id, system_id, bike_id)
+JOIN prior_state p USING (feed_id, system_id, bike_id)
+WHERE t.end_time IS NULL AND NOT p.is_free
+"""
+
+OPEN_DEPARTURE_TRIPS_SQL = "WITH " + PRIOR_CTE + """
+SELECT p.feed_id, p.system_id, p.bike_id, p.last_reported AS start_time,
+       CAST(NULL AS TIMESTAMPTZ) AS end_time, p.lat AS start_lat, p.lon AS start_lon,
+       CAST(NULL AS FLOAT) AS end_lat, CAST(NULL AS FLOAT) AS end_lon, p.pricing_plan_id
+FROM prior_state p
+WHERE p.is_free AND NOT EXISTS (SELECT 1 FROM snap s WHERE p.feed_id = s.feed_id
+                                AND p.system_id = s.system_id AND p.bike_id = s.bike_id)
+"""
+
+UPSERT_BIKE_STATE_SQL = "WITH " + PRIOR_CTE + """
+SELECT s.feed_id, s.system_id, s.bike_id, s.lat, s.lon, s.is_reserved, s.is_disabled,
+       s.vehicle_type_id, s.last_reported, s.current_range_meters, s.station_id,
+       s.pricing_plan_id, s.rental_uri_android, s.rental_uri_ios, TRUE AS is_free,
+       CASE WHEN p.is_free THEN least(coalesce(p.free_state_start, s.last_reported), s.last_reported)
+            ELSE s.last_reported END AS free_state_start
+FROM snap s LEFT JOIN prior_state p USING (feed_id, system_id, bike_id)
+"""
+
+MARK_ABSENT_BIKES_SQL = "WITH " + PRIOR_CTE + """
+SELECT p.feed_id, p.system_id, p.bike_id, p.lat, p.lon, p.is_reserved, p.is_disabled,
+       p.vehicle_type_id, p.last_reported, p.current_range_meters, p.station_id,
+       p.pricing_plan_id, p.rental_uri_android, p.rental_uri_ios, FALSE AS is_free,
+       CAST(NULL AS TIMESTAMPTZ) AS free_state_start
+FROM prior_state p
+WHERE NOT EXISTS (SELECT 1 FROM snap s WHERE p.feed_id = s.feed_id
+                  AND p.system_id = s.system_id AND p.bike_id = s.bike_id)
+"""
+
+APPLY_SNAPSHOT_SQL = ("WITH " + PRIOR_CTE + "SELECT * FROM (" +
+                      UPSERT_BIKE_STATE_SQL.split("WITH " + PRIOR_CTE)[1] + " UNION ALL " +
+                      MARK_ABSENT_BIKES_SQL.split("WITH " + PRIOR_CTE)[1] + ") u")
+
+LATEST_TRIP_PER_BIKE_SQL = "WITH " + SEQUENCE_CTE + """
+SELECT feed_id, system_id, bike_id, start_time, end_time, start_lat, start_lon, end_lat, end_lon,
+       pricing_plan_id
+FROM (SELECT *, row_number() OVER (PARTITION BY feed_id, system_id, bike_id
+                                   ORDER BY start_time DESC, end_time IS NULL DESC,
+                                            end_time DESC) AS rn
+      FROM trips) t WHERE rn = 1
+"""
