@@ -41,3 +41,27 @@ def test_departures_equal_trips(spark, data_dir):
     dep = archive.snapshot_transitions(spark, data_dir).groupBy("feed_id").agg(F.sum("n_departed").alias("n"))
     trips = archive.trips_from_history(spark, data_dir).groupBy("feed_id").count()
     _same(dep.select("feed_id", F.col("n").cast("long")), trips.select("feed_id", F.col("count").cast("long")))
+
+
+def test_fold_equals_one_pass(spark, data_dir):
+    _same(archive.fold_snapshots_state(spark, data_dir), archive.fleet_state_from_history(spark, data_dir))
+    _same(archive.fold_snapshots_trips(spark, data_dir), archive.trips_from_history(spark, data_dir))
+
+
+def test_distance_sql_function_equals_column(spark, data_dir):
+    from velotide.functions.geo import trip_km
+    sql = archive.distance_sql_function(spark, data_dir)
+    col = (archive.trips_from_history(spark, data_dir).where(F.col("end_time").isNotNull())
+           .select("feed_id", "system_id", "bike_id", "start_time", trip_km().alias("km")))
+    _same(sql, col)
+
+
+def test_export_json_keeps_nulls_and_http_dates(spark, data_dir):
+    import json
+    rows = archive.export_search_json(spark, data_dir).collect()
+    assert rows
+    for r in rows[:50]:
+        obj = json.loads(r["json"])
+        assert set(obj) == {"bike_id", "system_id", "lat", "lon", "vehicle_type_id",
+                            "current_range_meters", "distance", "free_state_start"}
+        assert obj["free_state_start"].endswith(" GMT") and obj["free_state_start"][3:5] == ", "

@@ -93,7 +93,8 @@ CREATE OR REPLACE TEMPORARY FUNCTION {name}(
 RETURNS DOUBLE
 RETURN CASE
     WHEN lat1 = lat2 AND lon1 = lon2 THEN 0.0D
-    ELSE acos(CASE WHEN ({cos}) > 1.0D THEN 1.0D
+    ELSE acos(CASE WHEN isnan({cos}) THEN ({cos})
+                   WHEN ({cos}) > 1.0D THEN 1.0D
                    WHEN ({cos}) < -1.0D THEN -1.0D
                    ELSE ({cos}) END) * 180.0D / pi() * 60.0D * 1.1515D
          * CASE WHEN units = 'K' THEN 1.609344D WHEN units = 'N' THEN 0.8684D ELSE 1.0D END

@@ -339,3 +339,32 @@ def apply_snapshot_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_trip_per_bike(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bike's trip with the greatest start time."""
     return history.latest_trip(trips_from_history(spark, data_dir)).select(*TRIP_COLUMNS)
+
+
+def fold_snapshots_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final state from applying the archive snapshot by snapshot."""
+    from velotide.operators import fold
+    return fold.fold_state(fold.fold(archive_view(spark, data_dir).accepted))
+
+
+def fold_snapshots_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips from applying the archive snapshot by snapshot."""
+    from velotide.operators import fold
+    return fold.fold_trips(fold.fold(archive_view(spark, data_dir).accepted))
+
+
+def distance_sql_function(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per closed trip, km computed by the SQL-registered distance function."""
+    from velotide.functions.geo import register_distance_function
+    name = register_distance_function(spark, "dist")
+    trips_from_history(spark, data_dir).where(F.col("end_time").isNotNull()) \
+        .createOrReplaceTempView("closed_trips")
+    return spark.sql(
+        f"SELECT feed_id, system_id, bike_id, start_time, "
+        f"{name}(start_lat, start_lon, end_lat, end_lon, 'K') AS km FROM closed_trips")
+
+
+def export_search_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The free-bike search as JSON records: nulls kept, HTTP-date times."""
+    from velotide.sources.sinks import search_json_records
+    return search_json_records(nearby_free_bikes(spark, data_dir))
