@@ -12,8 +12,8 @@ def spark():
     from velotide.session import build_session
     s = build_session("local[4]", shuffle_partitions=4, app_name="velotide-tests")
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="velotide-tests-"))
+    if not (s.conf.get("spark.checkpoint.dir", None) or s.sparkContext.getCheckpointDir()):
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="velotide-tests-"))
     yield s
     s.stop()
 

@@ -31,14 +31,16 @@ def _bike_window():
     return Window.partitionBy(*BIKE_KEY).orderBy("system_update_time")
 
 
-def annotate(accepted: DataFrame) -> DataFrame:
+def annotate(accepted: DataFrame, spell_value: str = "last_reported") -> DataFrame:
     """Add the per-bike sequence columns used by trips, spells and state.
 
     next_seen, next_reported, next_lat, next_lon: the bike's next observation.
     prev_reported: last_reported of its previous observation (NULL for the first).
     prev_next_time: next_time of its previous observation.
     spell_id: number of the spell the observation belongs to.
-    spell_min_reported: least last_reported of the spell so far.
+    spell_min_reported: least `spell_value` of the spell so far (normally
+    last_reported; incremental tracking passes a column in which a seed row
+    carries its stored free-since instead).
     """
     w = _bike_window()
     seq = (accepted
@@ -57,7 +59,7 @@ def annotate(accepted: DataFrame) -> DataFrame:
         F.sum("_starts_spell").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     ws = (Window.partitionBy(*BIKE_KEY, "spell_id").orderBy("system_update_time")
           .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (spells.withColumn("spell_min_reported", F.min("last_reported").over(ws))
+    return (spells.withColumn("spell_min_reported", F.min(spell_value).over(ws))
             .drop("_starts_spell"))
 
 
