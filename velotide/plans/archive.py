@@ -368,3 +368,12 @@ def export_search_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The free-bike search as JSON records: nulls kept, HTTP-date times."""
     from velotide.sources.sinks import search_json_records
     return search_json_records(nearby_free_bikes(spark, data_dir))
+
+
+def departure_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected departures per feed, grid cell and hour of the day after the archive."""
+    from velotide.operators.forecast import departure_demand_forecast as forecast
+    from velotide.sources.tables import feed_registry
+    view = archive_view(spark, data_dir)
+    trips = history.trips(history.annotate(view.accepted))
+    return forecast(trips, view.timeline, feed_registry(spark, data_dir))

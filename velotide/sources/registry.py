@@ -85,10 +85,11 @@ def epochs_to_timestamps(df: DataFrame, columns) -> DataFrame:
 TEXT_DEFAULTS = {"rental_uri_android": "", "rental_uri_ios": ""}
 
 
-def conform(df: DataFrame) -> DataFrame:
+def conform(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Select the observation table's columns by name, with its types:
-    coordinates narrow to 32-bit floats, omitted rental links become ''."""
-    cols = []
+    coordinates narrow to 32-bit floats, omitted rental links become ''.
+    Columns named in `keep` are carried in front unchanged."""
+    cols = [F.col(c) for c in (keep or [])]
     for f in OBSERVATION_SCHEMA:
         if f.name in df.columns:
             c = F.col(f"`{f.name}`").cast(f.dataType)
