@@ -95,37 +95,41 @@ def rejected(verdict_rows: DataFrame) -> DataFrame:
 
 def accept_newer(verdict_rows: DataFrame, marks: DataFrame | None = None,
                  block_ids: int = MARK_BLOCK_IDS) -> DataFrame:
-    """Valid documents newer than every earlier accepted one of their feed.
+    """Every verdict row with `mark` (the feed's mark before it) and
+    `accepted`.
 
     In doc_id (arrival) order per feed, a valid document is accepted when its
     last_updated is above the feed's mark, the greatest last_updated accepted
-    so far (the greatest of all earlier valid ones, since a document that is
-    not above the mark cannot raise it).  `marks` (feed_id, mark) seeds the
-    mark from earlier runs.
-
-    The running maximum is computed in two levels so that no task sorts a
-    whole feed: documents are cut into doc_id blocks; a block's carry-in mark
-    is the maximum over the feed's earlier blocks (a window over one row per
-    block), and within a block a window over its own documents finishes it.
-    Adds `mark` (the mark before the document) and `accepted`.
+    so far; that is the greatest over all earlier valid documents, since a
+    document that is not above the mark cannot raise it.  Invalid documents
+    never move the mark.  `marks` (feed_id, mark) seeds it from earlier runs.
+
+    The running maximum takes two levels so that no task sorts a whole feed:
+    documents are cut into doc_id blocks; one window over each block gives
+    the running maximum inside it and the block's maximum; a window over one
+    row per block carries the maximum of the feed's earlier blocks in.  Only
+    the one-row-per-block table is shuffled a second time.
     """
-    valid = (verdict_rows.where(F.col("reason").isNull())
-             .withColumn("_block", F.floor(F.col("doc_id") / F.lit(block_ids)).cast("long")))
-    per_block = valid.groupBy("feed_id", "_block").agg(F.max("last_updated").alias("_bmax"))
-    wb = (Window.partitionBy("feed_id").orderBy("_block")
-          .rowsBetween(Window.unboundedPreceding, -1))
-    carry = per_block.select("feed_id", "_block", F.max("_bmax").over(wb).alias("_carry"))
-    wd = (Window.partitionBy("feed_id", "_block").orderBy("doc_id")
-          .rowsBetween(Window.unboundedPreceding, -1))
-    local = valid.withColumn("_local", F.max("last_updated").over(wd))
+    value = F.when(F.col("reason").isNull(), F.col("last_updated"))
+    rows = verdict_rows.withColumn("_block", F.floor(F.col("doc_id") / F.lit(block_ids)).cast("long"))
+    in_block = Window.partitionBy("feed_id", "_block")
+    local = (rows.withColumn("_v", value)
+             .withColumn("_local", F.max("_v").over(
+                 in_block.orderBy("doc_id").rowsBetween(Window.unboundedPreceding, -1)))
+             .withColumn("_bmax", F.max("_v").over(in_block)))
+    blocks = local.groupBy("feed_id", "_block").agg(F.max("_bmax").alias("_bmax"))
+    wb = Window.partitionBy("feed_id").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carry = blocks.select("feed_id", "_block", F.max("_bmax").over(wb).alias("_carry"))
     out = local.join(carry, ["feed_id", "_block"], "left")
     mark = F.greatest(F.col("_carry"), F.col("_local"))
     if marks is not None:
-        out = out.join(marks.select("feed_id", F.col("mark").alias("_seed")), "feed_id", "left")
+        out = out.join(F.broadcast(marks.select("feed_id", F.col("mark").alias("_seed"))),
+                       "feed_id", "left")
         mark = F.greatest(mark, F.col("_seed"))
     out = out.withColumn("mark", mark)
-    return (out.withColumn("accepted", F.col("mark").isNull() | (F.col("last_updated") > F.col("mark")))
-            .drop("_block", "_carry", "_local", "_seed"))
+    accepted = F.col("reason").isNull() & (F.col("mark").isNull() | (F.col("last_updated") > F.col("mark")))
+    return (out.withColumn("accepted", accepted)
+            .drop("_block", "_carry", "_local", "_seed", "_v", "_bmax"))
 
 
 def accepted_documents(verdict_rows: DataFrame, marks: DataFrame | None = None) -> DataFrame:
@@ -137,8 +141,7 @@ def accepted_documents(verdict_rows: DataFrame, marks: DataFrame | None = None)
 
 def ingest_log(verdict_rows: DataFrame, marks: DataFrame | None = None) -> DataFrame:
     """Verdict and bike count for every fetched document."""
-    acc = accept_newer(verdict_rows, marks).select("doc_id", "accepted")
-    return (verdict_rows.join(acc, "doc_id", "left")
+    return (accept_newer(verdict_rows, marks)
             .select("doc_id", "feed_id", "fetched_at", "system_update_time",
                     F.when(F.col("reason").isNotNull(), F.lit("rejected"))
                     .when(F.col("accepted"), F.lit("accepted"))
