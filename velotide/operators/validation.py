@@ -24,8 +24,16 @@ TIMELINE_BROADCAST_ROWS = 2_000_000
 
 
 def distinct_rows(sightings: DataFrame) -> DataFrame:
-    """Exact repeats collapsed, hash-partitioned by bike."""
-    return sightings.select(*OBSERVATION_COLUMNS).repartition(*BIKE_KEY).dropDuplicates()
+    """Exact repeats collapsed, hash-partitioned by bike.
+
+    Key columns are never NULL in a valid observation; stating that here
+    keeps the scan identical for every branch that reads it (the snapshot
+    join would otherwise infer NOT NULL filters for one branch only), so
+    the bike-keyed shuffle is computed once and reused.
+    """
+    keyed = sightings.where(F.col("feed_id").isNotNull() & F.col("system_update_time").isNotNull()
+                            & F.col("system_id").isNotNull() & F.col("bike_id").isNotNull())
+    return keyed.select(*OBSERVATION_COLUMNS).repartition(*BIKE_KEY).dropDuplicates()
 
 
 def key_versions(rows: DataFrame) -> DataFrame:
