@@ -65,3 +65,39 @@ def test_export_json_keeps_nulls_and_http_dates(spark, data_dir):
         assert set(obj) == {"bike_id", "system_id", "lat", "lon", "vehicle_type_id",
                             "current_range_meters", "distance", "free_state_start"}
         assert obj["free_state_start"].endswith(" GMT") and obj["free_state_start"][3:5] == ", "
+
+
+def test_usage_report_json_round_trip(spark, data_dir):
+    import json
+    report = archive.usage_report(spark, data_dir).first()
+    obj = json.loads(archive.usage_report_json(spark, data_dir).first()["json"])
+    assert set(obj) == {"global", "by_bikes"}
+    assert obj["global"]["total_trip_count"] == report["global"]["total_trip_count"]
+    assert [(b["system_id"], b["bike_id"]) for b in obj["by_bikes"]] == \
+        [(b["system_id"], b["bike_id"]) for b in report["by_bikes"]]
+    by_bike = archive.usage_by_bike(spark, data_dir).collect()
+    assert [(r["system_id"], r["bike_id"]) for r in by_bike] == \
+        [(b["system_id"], b["bike_id"]) for b in obj["by_bikes"]]
+
+
+def test_empty_window_report_keeps_nulls(spark, data_dir):
+    import json
+    # A window after the data ends holds no trips.
+    obj = json.loads(archive.usage_report_json(spark, data_dir, now="2030-01-01 00:00:00", hour_window=1)
+                     .first()["json"])
+    assert obj == {"global": {"total_distance": None, "total_time": None, "total_trip_count": 0},
+                   "by_bikes": []}
+    total = archive.usage_total(spark, data_dir, now="2030-01-01 00:00:00", hour_window=1).collect()
+    assert [tuple(r) for r in total] == [(None, None, None, 0)]
+
+
+def test_search_json_folder_round_trip(spark, data_dir):
+    import json
+    import os
+    import tempfile
+    path = os.path.join(tempfile.mkdtemp(prefix="json-"), "search")
+    archive.write_search_json(spark, data_dir, path)
+    back = [json.loads(r["value"]) for r in spark.read.text(path).collect()]
+    rows = archive.nearby_free_bikes(spark, data_dir).collect()
+    assert sorted((o["system_id"], o["bike_id"]) for o in back) == \
+        sorted((r["system_id"], r["bike_id"]) for r in rows)

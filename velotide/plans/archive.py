@@ -377,3 +377,16 @@ def departure_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     view = archive_view(spark, data_dir)
     trips = history.trips(history.annotate(view.accepted))
     return forecast(trips, view.timeline, feed_registry(spark, data_dir))
+
+
+def usage_report_json(spark: SparkSession, data_dir: str, now=ARCHIVE_NOW,
+                      hour_window=DEFAULT_HOUR_WINDOW) -> DataFrame:
+    """The statistics answer as one JSON object {global, by_bikes}, nulls kept."""
+    from velotide.sources.sinks import report_json
+    return report_json(usage_report(spark, data_dir, now, hour_window))
+
+
+def write_search_json(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Write the free-bike search answer as a folder of JSON-lines files."""
+    from velotide.sources.sinks import write_json_folder
+    write_json_folder(export_search_json(spark, data_dir), path)
