@@ -213,7 +213,7 @@ SELECT feed_id, system_id, bike_id, lat, lon, vehicle_type_id, current_range_met
 FROM (SELECT *, {_STATE_DISTANCE} AS distance FROM state) s
 WHERE {_AVAILABLE} AND free_state_start > {ARCHIVE_NOW_SQL} - INTERVAL 1440 MINUTE
   AND distance < 500000
-ORDER BY distance, system_id, bike_id
+ORDER BY distance, system_id, bike_id, feed_id
 """
 
 FLEET_AVAILABILITY_SERIES_SQL = "WITH " + ACCEPTED_SIGHTINGS_CTE + """

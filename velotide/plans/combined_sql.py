@@ -62,5 +62,5 @@ SELECT feed_id, system_id, bike_id, lat, lon, vehicle_type_id, current_range_met
 FROM (SELECT *, {km_sql(POINT[0], POINT[1], 'lat', 'lon')} * 1000.0 AS distance FROM c_state) s, now_t
 WHERE is_free AND NOT is_reserved AND NOT is_disabled
   AND free_state_start > now_t.now - INTERVAL 1440 MINUTE AND distance < 500000
-ORDER BY distance, system_id, bike_id
+ORDER BY distance, system_id, bike_id, feed_id
 """
