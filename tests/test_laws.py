@@ -101,3 +101,24 @@ def test_search_json_folder_round_trip(spark, data_dir):
     rows = archive.nearby_free_bikes(spark, data_dir).collect()
     assert sorted((o["system_id"], o["bike_id"]) for o in back) == \
         sorted((r["system_id"], r["bike_id"]) for r in rows)
+
+
+def test_parameterised_search_equals_dataframe_search(spark, data_dir):
+    from datetime import datetime, timedelta
+    from velotide.functions.geo import register_distance_function
+    from velotide.sources.tables import SEARCH_SQL, parameterised_query
+    register_distance_function(spark)
+    state = archive.fleet_state_from_history(spark, data_dir)
+    now = datetime(2026, 12, 7)
+    got = parameterised_query(spark, SEARCH_SQL, {"state": state},
+                              {"lat": 48.731243, "lon": 2.171251, "cutoff": now - timedelta(minutes=1440),
+                               "max_km": 500.0})
+    _same(got, archive.nearby_free_bikes(spark, data_dir))
+
+
+def test_pending_by_anti_join_equals_mark_filter(spark, data_dir):
+    from velotide.operators import validation
+    from velotide.functions.durations import instant
+    view = archive.archive_view(spark, data_dir)
+    applied = view.timeline.where(F.col("system_update_time") <= instant(archive.PENDING_MARK))
+    _same(validation.pending(view.accepted_rows(), applied), archive.pending_sightings(spark, data_dir))

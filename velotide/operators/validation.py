@@ -171,3 +171,10 @@ def sighting_quality(sightings: DataFrame) -> DataFrame:
             .select("feed_id", "n_rows",
                     (F.col("n_rows") - F.col("n_distinct")).alias("n_repeats"),
                     "n_conflict_snapshots", "n_empty_android", "n_empty_ios", "n_no_station"))
+
+
+def pending(observations: DataFrame, applied: DataFrame) -> DataFrame:
+    """Staging purge: observations of snapshots not in the applied timeline
+    (feed_id, system_update_time); applied snapshots go whole, others stay
+    whole."""
+    return observations.join(applied.select(*SNAPSHOT_KEY), SNAPSHOT_KEY, "left_anti")

@@ -39,3 +39,25 @@ def feed_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 def api_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests logged by the search and statistics endpoints."""
     return read_table(spark, data_dir, "api_requests")
+
+
+def parameterised_query(spark: SparkSession, sql: str, views: dict[str, DataFrame],
+                        args: dict) -> DataFrame:
+    """Run SQL text with named parameter markers (:name) over DataFrames
+    registered as temporary views.  Values are bound by Spark, never pasted
+    into the text."""
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql, args=args)
+
+
+# The free-bike search as SQL text over a `state` view; the distance function
+# must be registered as calculate_distance.
+SEARCH_SQL = """
+SELECT feed_id, system_id, bike_id, lat, lon, vehicle_type_id, current_range_meters,
+       calculate_distance(:lat, :lon, lat, lon, 'K') * 1000 AS distance, free_state_start
+FROM state
+WHERE free_state_start > :cutoff AND is_free AND NOT is_reserved AND NOT is_disabled
+  AND calculate_distance(:lat, :lon, lat, lon, 'K') < :max_km
+ORDER BY distance, system_id, bike_id, feed_id
+"""
