@@ -6,7 +6,6 @@ import json
 import pytest
 
 from velotide.plans import feeds
-from velotide.sources import documents
 
 REQ_TEXT = ["system_id", "bike_id", "vehicle_type_id", "pricing_plan_id"]
 

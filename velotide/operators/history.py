@@ -136,5 +136,3 @@ def latest_trip(trip_rows: DataFrame) -> DataFrame:
     return (trip_rows.groupBy(*BIKE_KEY).agg(best.alias("_t"))
             .select(*BIKE_KEY, *[F.col("_t." + c).alias(c) for c in TRIP_COLUMNS if c not in BIKE_KEY]))
 
-
-STATE_OUTPUT = STATE_COLUMNS
