@@ -2,7 +2,9 @@
 
 Parquet tables cannot be updated in place, so every micro-batch writes its
 own folder `<table>/batch=<id>` with overwrite (a retried batch replaces its
-partial output), and a commit marker `_commits/batch=<id>` is written last.
+partial output), and a commit marker file `_commits/batch=<id>` is renamed
+into place last.  Listing `_commits` is one file-system call, so the cost of
+finding the committed batches does not grow into Spark jobs per batch.
 Readers see only batches that have a marker, so a batch is visible whole or
 not at all, and a replayed batch that finds its marker does nothing.
 
@@ -29,19 +31,26 @@ class BatchStore:
         base = f"{self.root}/{table}"
         return base if batch_id is None else f"{base}/batch={batch_id}"
 
+    def _fs(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
     def committed(self) -> list[int]:
-        """Ids of committed batches, ascending (one small row per batch)."""
-        try:
-            rows = self.spark.read.parquet(self.path(COMMITS)).select("batch").distinct().collect()
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc) \
-                    or "does not exist" in str(exc):
-                return []
-            raise
-        return sorted(int(r["batch"]) for r in rows)
+        """Ids of committed batches, ascending: one directory listing."""
+        fs, hpath = self._fs(self.path(COMMITS))
+        if not fs.exists(hpath):
+            return []
+        ids = []
+        for status in fs.listStatus(hpath):
+            name = status.getPath().getName()
+            if name.startswith("batch=") and not name.endswith(".tmp"):
+                ids.append(int(name[len("batch="):]))
+        return sorted(ids)
 
     def is_committed(self, batch_id: int) -> bool:
-        return batch_id in self.committed()
+        fs, hpath = self._fs(self.path(COMMITS, batch_id))
+        return fs.exists(hpath)
 
     def write(self, df: DataFrame, table: str, batch_id: int, partition_by=None) -> None:
         w = df.write.mode("overwrite")
@@ -50,9 +59,14 @@ class BatchStore:
         w.parquet(self.path(table, batch_id))
 
     def commit(self, batch_id: int) -> None:
-        marker = self.spark.createDataFrame([(batch_id,)], T.StructType(
-            [T.StructField("committed_batch", T.LongType(), False)]))
-        marker.write.mode("overwrite").parquet(self.path(COMMITS, batch_id))
+        """Publish the batch: write an empty marker file under a temporary
+        name, then rename it into place (a single atomic step)."""
+        fs, final = self._fs(self.path(COMMITS, batch_id))
+        _, tmp = self._fs(self.path(COMMITS, batch_id) + ".tmp")
+        out = fs.create(tmp, True)
+        out.close()
+        if not fs.rename(tmp, final) and not fs.exists(final):
+            raise RuntimeError(f"could not commit batch {batch_id} under {self.root}")
 
     def read(self, table: str, schema: T.StructType, batches: list[int] | None = None) -> DataFrame:
         """Rows of `table` from committed batches (or the given ones)."""
@@ -66,12 +80,11 @@ class BatchStore:
 
     def latest(self, table: str, schema: T.StructType, before: int | None = None) -> DataFrame:
         """The newest committed version of a table rewritten whole per batch."""
-        ids = [b for b in self.committed() if before is None or b < before]
-        ids = [b for b in ids if self._exists(table, b)]
-        return self.read(table, schema, ids[-1:]) if ids else self.spark.createDataFrame([], schema)
+        for b in reversed(self.committed()):
+            if (before is None or b < before) and self._exists(table, b):
+                return self.read(table, schema, [b])
+        return self.spark.createDataFrame([], schema)
 
     def _exists(self, table: str, batch_id: int) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path(table, batch_id))
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        fs, hpath = self._fs(self.path(table, batch_id))
         return fs.exists(hpath)
