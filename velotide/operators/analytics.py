@@ -105,7 +105,7 @@ def approx_distinct_bikes_per_day(accepted: DataFrame, rsd: float = 0.01) -> Dat
     partition rather than a shuffle of its bike ids.
     """
     return (accepted.groupBy("feed_id", F.to_date("system_update_time").alias("day"))
-            .agg(F.approx_count_distinct(F.concat_ws("\u0000", "system_id", "bike_id"), rsd)
+            .agg(F.approx_count_distinct(F.struct("system_id", "bike_id"), rsd)
                  .cast("long").alias("n_bikes_approx")))
 
 
