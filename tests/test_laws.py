@@ -122,3 +122,13 @@ def test_pending_by_anti_join_equals_mark_filter(spark, data_dir):
     view = archive.archive_view(spark, data_dir)
     applied = view.timeline.where(F.col("system_update_time") <= instant(archive.PENDING_MARK))
     _same(validation.pending(view.accepted_rows(), applied), archive.pending_sightings(spark, data_dir))
+
+
+def test_export_json_numbers_equal_source(spark, data_dir):
+    import json
+    src = {(r["feed_id"], r["system_id"], r["bike_id"]): r
+           for r in archive.nearby_free_bikes(spark, data_dir).collect()}
+    for r in archive.export_search_json(spark, data_dir).collect():
+        obj, s = json.loads(r["json"]), src[(r["feed_id"], r["system_id"], r["bike_id"])]
+        assert obj["lat"] == s["lat"] and obj["lon"] == s["lon"] and obj["distance"] == s["distance"]
+        assert obj["current_range_meters"] == s["current_range_meters"]

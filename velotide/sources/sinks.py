@@ -14,7 +14,10 @@ SEARCH_JSON_MEMBERS = ["bike_id", "system_id", "lat", "lon", "vehicle_type_id",
 def search_json_records(results: DataFrame) -> DataFrame:
     """One JSON object per search result row; NULLs are written as null and
     free_state_start as an HTTP date."""
-    members = [F.col(c) for c in SEARCH_JSON_MEMBERS if c != "free_state_start"]
+    # 32-bit coordinates are written as doubles, so each JSON number is
+    # exactly the stored value (float text would round it).
+    members = [F.col(c).cast("double").alias(c) if c in ("lat", "lon") else F.col(c)
+               for c in SEARCH_JSON_MEMBERS if c != "free_state_start"]
     obj = F.struct(*members, http_date("free_state_start").alias("free_state_start"))
     return results.select("feed_id", "system_id", "bike_id",
                           F.to_json(obj, {"ignoreNullFields": "false"}).alias("json"))
