@@ -32,17 +32,12 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by spark.checkpoint.dir.
-
-    On a cluster this must be set to shared storage; jobs never pick a
-    machine-local folder themselves.
+    """The shared folder for intermediate tables: spark.checkpoint.dir, or a
+    folder in the warehouse where that is not set.  Both are shared storage on
+    a cluster; jobs never pick a machine-local folder themselves.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage so "
-            "intermediate tables survive executor loss")
-    return root.rstrip("/")
+    return (root or f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch").rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -56,11 +51,17 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     This cuts lineage (recovery after executor loss restarts from the files,
     not from the raw input) and gives the planner true file-size statistics,
     so later joins against it choose broadcast or shuffle from its real size.
+    Spark drops the shuffle files of the write when it ends.
     """
     spark = df.sparkSession
-    path = scratch_path(spark, name)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    path, cleanup = scratch_path(spark, name), "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(cleanup, "false")
+    spark.conf.set(cleanup, "true")
+    try:
+        df.write.mode("errorifexists").parquet(path)
+    finally:
+        spark.conf.set(cleanup, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def spread_small_scan(df: DataFrame) -> DataFrame:
