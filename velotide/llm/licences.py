@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from .common import fresh, read_table, text_hashes
+from .common import fresh, let, read_table, text_hashes
 from .licence_texts import LICENCE_TEXTS
 
 #: Pattern and replacement, applied to lower-case text in this order.
@@ -56,8 +56,8 @@ def scan_licences(df: DataFrame, text: str = "text", known: list[tuple[str, str]
     # The list of known texts is part of the library, and so bounded.
     names = df.sparkSession.createDataFrame(known, "name string, body string")
     names = names.select("name", F.md5(F.array_join(canonical_lines(F.col("body")), " ")).alias("digest")).distinct()
-    lines = keyed.select(k1, k2, canonical_lines(F.col(f"`{text}`")).alias("lines")).where("size(lines) > 0")
-    found = (lines.select(k1, k2, F.explode(units(F.col("lines"))).alias("unit")).select(k1, k2, "unit.*")
+    digests = let(canonical_lines(F.coalesce(F.col(f"`{text}`"), F.lit(""))), units)
+    found = (keyed.select(k1, k2, F.explode_outer(digests).alias("unit")).select(k1, k2, "unit.*")
              .join(F.broadcast(names), "digest").groupBy(k1, k2)
              .agg(F.min(F.when(F.col("whole"), F.col("name"))).alias("licence"),
                   F.sort_array(F.collect_set(F.when(~F.col("whole"), F.col("name")))).alias("notices")))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from .common import fresh, read_table, words_of
+from .common import fresh, let, read_table, without, words_of
 
 BUCKETS = 1 << 14
 #: Trusted documents that the target distribution is taken from, at most.
@@ -48,27 +48,30 @@ def repeated_words(words: Column) -> Column:
         return F.aggregate(places, F.struct(F.lit(0).alias("end"), F.lit(0).alias("n")), lambda a, p: F.struct(
             (p + 3).alias("end"), (a["n"] + p + 3 - F.greatest(a["end"], p)).alias("n")))["n"]
 
-    return F.transform(F.array(F.sort_array(runs)), covered)[0]
+    return let(F.sort_array(runs), covered)
 
 
-def with_counts(df: DataFrame, text: str, words: str) -> DataFrame:
-    """df with the words of each text and the counts that the plain rules use."""
-    value = F.coalesce(F.col(f"`{text}`"), F.lit(""))
-    df = df.withColumn(words, words_of(value))
-    lines = F.filter(F.split(value, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    return df.withColumns({
-        "n_words": F.size(words).cast("long"),
-        "word_chars": F.length(F.translate(value, " \t\n\x0b\f\r", "")).cast("long"),
-        "n_symbols": (F.length(value) - F.length(F.translate(value, SYMBOLS, ""))).cast("long"),
-        "n_dup_lines": F.transform(F.array(lines), lambda x: F.size(x) - F.size(F.array_distinct(x)))[0].cast("long"),
-        "n_repeat_words": repeated_words(F.col(words)).cast("long"),
-    })
+def facts(text: Column, weights: Column) -> Column:
+    """The counts that the plain rules use, and the score, as one struct."""
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
 
+    def of_words(words: Column) -> Column:
+        total = F.aggregate(hashed_ngrams(words), F.lit(0.0), lambda a, g: a + F.get(weights, g))
+        return F.struct(
+            F.size(words).cast("long").alias("n_words"),
+            F.length(F.translate(text, " \t\n\x0b\f\r", "")).cast("long").alias("word_chars"),
+            (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
+            let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
+            repeated_words(words).cast("long").alias("n_repeat_words"),
+            (total / F.greatest(2 * F.size(words) - 1, F.lit(1))).alias("score"))
 
-def bucket_weights(df: DataFrame, words: Column, trusted: Column) -> DataFrame:
+    return let(words_of(text), of_words)
+
+
+def bucket_weights(df: DataFrame, text: Column, trusted: Column) -> DataFrame:
     """One row with the log-likelihood ratio of every bucket, from all of df."""
     spark = df.sparkSession
-    grams = df.select(trusted.alias("trusted"), F.explode(hashed_ngrams(words)).alias("bucket"))
+    grams = df.select(trusted.alias("trusted"), F.explode_outer(let(words_of(text), hashed_ngrams)).alias("bucket"))
     counts = grams.groupBy("bucket").agg(F.count("*").alias("raw"), F.count_if("trusted").alias("target"))
     counts = spark.range(BUCKETS).select(F.col("id").cast("int").alias("bucket")).join(counts, "bucket", "left").fillna(0)
     rows = counts.agg(F.sum("raw").alias("n_raw"), F.sum("target").alias("n_target"),
@@ -84,23 +87,25 @@ def bucket_weights(df: DataFrame, words: Column, trusted: Column) -> DataFrame:
 
 def judge_quality(df: DataFrame, trusted_ids: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """df with `n_words`, `word_chars`, `n_symbols`, `n_dup_lines`,
-    `n_repeat_words`, `base_failed`, `score` and `kept`.
+    `n_repeat_words`, `base_failed`, `kept` and `score`.
 
     trusted_ids: one column, keys of documents known to be good; TRUSTED of
     them at most are used, those with the least hashes.  Null and empty texts
     have no words and fail.  Columns of df with these names are replaced.
     """
-    words, weights = fresh(df, "words"), fresh(df, "weights")
     ids = trusted_ids.toDF("id").where("id is not null").distinct().orderBy(F.xxhash64("id"), "id").limit(TRUSTED)
-    value = df.select(F.col(f"`{key}`").alias("key"), words_of(F.col(f"`{text}`")).alias("words"))
+    value = df.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"))
     marked = value.join(F.broadcast(ids), F.col("key") == F.col("id"), "left")
-    model = bucket_weights(marked, F.col("words"), F.col("id").isNotNull())
+    model = bucket_weights(marked, F.col("text"), F.col("id").isNotNull())
+
+    weights = fresh(df, "weights")
+    columns = without(df, ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "score", "kept"])
+    # As a generated row, the facts are computed once, whatever is filtered or selected later.
+    found = facts(F.coalesce(F.col(f"`{text}`"), F.lit("")), F.col(weights))
+    judged = df.withColumn(weights, model.scalar()).select(*columns, F.inline_outer(F.array(found)))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
-    grams = hashed_ngrams(F.col(words))
-    total = F.aggregate(grams, F.lit(0.0), lambda a, g: a + F.get(weights, g))
-    return (with_counts(df, text, words).withColumn(weights, model.scalar())
-            .withColumns({"base_failed": failed, "score": total / F.greatest(2 * F.col("n_words") - 1, F.lit(1))})
-            .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= LEAST_SCORE)).drop(words, weights))
+    kept = ~failed & (F.col("score") >= LEAST_SCORE)
+    return judged.select(*judged.drop("score").columns, failed.alias("base_failed"), kept.alias("kept"), "score")
 
 
 def trusted_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
