@@ -23,7 +23,7 @@ LEAST_SCORE = -0.055
 MIN_WORDS = 50
 #: Share of words in repeated three-word runs, in percent, up to which a text passes.
 MAX_REPEATED = 50
-SYMBOLS = "#*$%&|<>"
+SYMBOLS = "[#*$%&|<>]"
 
 
 def hashed_ngrams(words: Column) -> Column:
@@ -59,8 +59,8 @@ def facts(text: Column, weights: Column) -> Column:
         total = F.aggregate(hashed_ngrams(words), F.lit(0.0), lambda a, g: a + F.get(weights, g))
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
-            F.length(F.translate(text, " \t\n\x0b\f\r", "")).cast("long").alias("word_chars"),
-            (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
+            F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
+            F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
             let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
             repeated_words(words).cast("long").alias("n_repeat_words"),
             (total / F.greatest(2 * F.size(words) - 1, F.lit(1))).alias("score"))
