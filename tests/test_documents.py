@@ -2,6 +2,7 @@
 plain-Python reading of the same bodies with the json module."""
 
 import json
+import re
 
 import pytest
 
@@ -29,8 +30,8 @@ def python_reason(body):
         doc = json.loads(body)
     except ValueError:
         return "malformed"
-    if not isinstance(doc, dict) or not isinstance(doc.get("last_updated"), int) \
-            or isinstance(doc.get("last_updated"), bool):
+    if not isinstance(doc, dict) or isinstance(doc.get("last_updated"), bool) \
+            or not re.fullmatch(r"-?[0-9]+", str(doc.get("last_updated"))):
         return "no_time"
     data = doc.get("data")
     bikes = data.get("bikes") if isinstance(data, dict) else None
@@ -112,10 +113,30 @@ def made_up(spark):
 def test_made_up_reasons(made_up):
     view = feeds.DocumentView(made_up)
     got = {r["doc_id"]: r["reason"] for r in view.verdicts.collect()}
-    expected = {d: python_reason(b) for d, _, b in MADE_UP}
-    # A numeric string last_updated is read as an integer here.
-    expected[3] = None
-    assert got == expected
+    assert got == {d: python_reason(b) for d, _, b in MADE_UP}
+
+
+def test_no_document_is_half_read_or_stops_the_job(spark):
+    good = _doc(300, [_bike()])
+    cases = {  # made up for the test
+        "": "malformed", "  ": "malformed", good + " more": "malformed", good + good: "malformed",
+        f"{good},{good}": "malformed", f'{good},"b":1': "malformed", good.replace('"', "'"): "malformed",
+        f" {good}\n": None, _doc(10**19, [_bike()]): "no_time", _doc(10**16, [_bike()]): "no_time",
+        _doc(300, [_bike(lat="48.7d")]): "missing_value", _doc(300, [_bike(lat="NaN")]): "missing_value",
+        _doc(300, [_bike(lat="48.7")]): None, _doc(300, [_bike(last_reported=10**19)]): "missing_value",
+        _doc(300, [_bike()], ttl=3_000_000_000): None}
+    rows = [(i, "f", None, body) for i, body in enumerate(cases)]
+    view = feeds.DocumentView(spark.createDataFrame(rows, "doc_id long, feed_id string, fetched_at timestamp, body string"))
+    assert [r["reason"] for r in view.verdicts.orderBy("doc_id").collect()] == list(cases.values())
+    assert {r["doc_id"] for r in feeds.documents.flatten(view.parsed).collect()} == \
+        {i for i, reason in enumerate(cases.values()) if reason != "malformed"}
+
+
+def test_documents_of_unknown_feeds_are_set_aside(spark, made_up):
+    view = feeds.DocumentView(made_up)
+    log = feeds.documents.ingest_log(feeds.documents.require_registered(view.verdicts, ["f"]))
+    assert {(r["doc_id"], r["reason"]) for r in log.where("feed_id = 'g'").collect()} == {(14, "unregistered_feed")}
+    assert log.count() == len(MADE_UP)
 
 
 def test_made_up_acceptance(made_up):

@@ -103,17 +103,15 @@ def test_search_json_folder_round_trip(spark, data_dir):
         sorted((r["system_id"], r["bike_id"]) for r in rows)
 
 
-def test_parameterised_search_equals_dataframe_search(spark, data_dir):
-    from datetime import datetime, timedelta
-    from velotide.functions.geo import register_distance_function
-    from velotide.sources.tables import SEARCH_SQL, parameterised_query
-    register_distance_function(spark)
-    state = archive.fleet_state_from_history(spark, data_dir)
-    now = datetime(2026, 12, 7)
-    got = parameterised_query(spark, SEARCH_SQL, {"state": state},
-                              {"lat": 48.731243, "lon": 2.171251, "cutoff": now - timedelta(minutes=1440),
-                               "max_km": 500.0})
-    _same(got, archive.nearby_free_bikes(spark, data_dir))
+def test_trip_query_binds_values_apart_from_the_text(spark, data_dir):
+    trips = archive.trips_from_history(spark, data_dir)
+    system = trips.groupBy("system_id").count().orderBy(F.desc("count")).first()["system_id"]
+    day = (F.col("start_time") >= "2026-12-03") & (F.col("start_time") < "2026-12-04")
+    got = archive.parameterised_trip_query(spark, data_dir, system=system)
+    assert got.count() > 0
+    _same(got, trips.where(day & (F.col("system_id") == system)))
+    # Made up for the test: a value that would match every row if it became SQL.
+    assert archive.parameterised_trip_query(spark, data_dir, system="x' OR '1'='1").count() == 0
 
 
 def test_pending_by_anti_join_equals_mark_filter(spark, data_dir):

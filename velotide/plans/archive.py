@@ -10,13 +10,15 @@ column with windows over that same partitioning.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velotide.functions.geo import DEFAULT_POINT
 from velotide.operators import analytics, history, search, tracking, usage, validation
 from velotide.schemas import OBSERVATION_COLUMNS, OBSERVATION_KEY, STATE_COLUMNS, TRIP_COLUMNS
-from velotide.sources.tables import sightings
+from velotide.sources.tables import parameterised_query, sightings
 
 # The instant the archive's reports are evaluated at, and the look-back used
 # by the statistics page by default.
@@ -57,6 +59,19 @@ def annotated_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.annotate(archive_view(spark, data_dir).accepted)
 
 
+# Trips of one system that start in a time range, bounds and system bound by name.
+SYSTEM_TRIPS_QUERY = """
+SELECT * FROM trips WHERE start_time >= :since AND start_time < :until AND system_id = :system
+"""
+
+
+def parameterised_trip_query(spark: SparkSession, data_dir: str, sql: str = SYSTEM_TRIPS_QUERY, **values) -> DataFrame:
+    """Run SQL text over the trips table, its values bound apart from the text."""
+    defaults = {"system": "metrovelo", "since": datetime(2026, 12, 3, tzinfo=timezone.utc),
+                "until": datetime(2026, 12, 4, tzinfo=timezone.utc)} if sql == SYSTEM_TRIPS_QUERY else {}
+    return parameterised_query(spark, sql, {"trips": trips_from_history(spark, data_dir)}, defaults | values)
+
+
 def trips_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip inferred from gaps in each bike's presence, open ones included."""
     return history.trips(annotated_history(spark, data_dir)).select(*TRIP_COLUMNS)

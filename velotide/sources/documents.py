@@ -16,6 +16,8 @@ Reasons, first failing test wins:
   no_bikes        data.bikes missing, not an array, or empty
   missing_value   a bike lacks a required value or it does not convert
   duplicate_bike  two bikes share (system_id, bike_id)
+Loading adds one more:
+  unregistered_feed  the feed has no registry row to load it by
 """
 
 from __future__ import annotations
@@ -26,6 +28,9 @@ from pyspark.sql import functions as F
 from velotide.schemas import DOCUMENT_SCHEMA
 
 INTEGER_TEXT = r"^-?[0-9]+$"
+NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+# Epoch seconds from 1970 to the end of the year 9999.
+LATEST_SECOND = 253402300799
 
 # Bike fields that must be present and non-null in every listed bike.
 REQUIRED_TEXT = ["system_id", "bike_id", "vehicle_type_id", "pricing_plan_id"]
@@ -37,26 +42,49 @@ MARK_BLOCK_IDS = 1 << 16
 
 
 def parse(documents: DataFrame) -> DataFrame:
-    """Add `doc`, the body parsed with the declared document schema."""
-    return documents.withColumn(
-        "doc", F.from_json("body", DOCUMENT_SCHEMA,
-                           {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}))
+    """Add `doc`, the body parsed with the declared document schema, and
+    `well_formed`, whether the whole body is one JSON value."""
+    return documents.withColumns({
+        "doc": F.from_json("body", DOCUMENT_SCHEMA,
+                           {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}),
+        "well_formed": is_json(F.col("body"))})
+
+
+def is_json(body: Column) -> Column:
+    """Whether a text is exactly one JSON value without repeated keys.
+
+    The parser stops after the first value and ignores what follows.  Inside
+    an array only a further element may follow, inside an object only a
+    further key, so a body that parses in both places has nothing after it.
+    """
+    inside = [F.concat(F.lit(a), body, F.lit(b)) for a, b in (("[", "]"), ('{"body":', "}"))]
+    return F.coalesce(F.try_parse_json(inside[0]).isNotNull() & F.try_parse_json(inside[1]).isNotNull(), F.lit(False))
 
 
 def _int_text(c: Column) -> Column:
-    return F.when(c.rlike(INTEGER_TEXT), c.cast("long"))
+    return F.when(c.rlike(INTEGER_TEXT), c.try_cast("long"))
+
+
+def _seconds(c: Column) -> Column:
+    """Epoch seconds that a timestamp can hold, else NULL."""
+    value = _int_text(c)
+    return F.when(value.between(-LATEST_SECOND, LATEST_SECOND), value)
+
+
+def _number(c: Column) -> Column:
+    return F.when(c.rlike(NUMBER_TEXT), c.try_cast("double"))
 
 
 def last_updated_seconds() -> Column:
-    return _int_text(F.col("doc.last_updated"))
+    return _seconds(F.col("doc.last_updated"))
 
 
 def _bike_fault(b: Column) -> Column:
     checks = [b[c].isNull() for c in REQUIRED_TEXT + REQUIRED_FLAGS]
-    checks += [b["lat"].try_cast("double").isNull(),
-               b["lon"].try_cast("double").isNull(),
-               _int_text(b["last_reported"]).isNull(),
-               b["current_range_meters"].try_cast("int").isNull()]
+    checks += [_number(b["lat"]).isNull(),
+               _number(b["lon"]).isNull(),
+               _seconds(b["last_reported"]).isNull(),
+               _int_text(b["current_range_meters"]).try_cast("int").isNull()]
     fault = checks[0]
     for c in checks[1:]:
         fault = fault | c
@@ -66,7 +94,7 @@ def _bike_fault(b: Column) -> Column:
 def reason() -> Column:
     """The first failing test for a parsed document, NULL when valid."""
     bikes = F.col("doc.data.bikes")
-    malformed = F.col("doc._corrupt_record").isNotNull() & F.expr("try_parse_json(body)").isNull()
+    malformed = ~F.col("well_formed")
     keys = F.transform(bikes, lambda b: F.struct(b["system_id"].alias("s"), b["bike_id"].alias("b")))
     return (F.when(malformed, F.lit("malformed"))
             .when(last_updated_seconds().isNull(), F.lit("no_time"))
@@ -78,17 +106,24 @@ def reason() -> Column:
 def verdicts(parsed: DataFrame) -> DataFrame:
     """One narrow row per document: times, counts and rejection reason."""
     bikes = F.col("doc.data.bikes")
-    malformed = F.col("doc._corrupt_record").isNotNull() & F.expr("try_parse_json(body)").isNull()
+    malformed = ~F.col("well_formed")
     lu = F.when(~malformed, last_updated_seconds())
     return parsed.select(
         "doc_id", "feed_id", "fetched_at",
         lu.alias("last_updated"),
         F.timestamp_seconds(lu).alias("system_update_time"),
-        F.when(~malformed, _int_text(F.col("doc.ttl"))).cast("int").alias("ttl"),
+        F.when(~malformed, _int_text(F.col("doc.ttl"))).try_cast("int").alias("ttl"),
         F.when(~malformed, F.size(bikes)).alias("_size"),
         reason().alias("reason"))
 
 
+def require_registered(verdict_rows: DataFrame, feed_ids: list[str]) -> DataFrame:
+    """Reject valid documents of feeds without a registry row, so that they
+    are kept aside and leave the feed's mark alone until the feed is known."""
+    unknown = ~F.coalesce(F.col("feed_id").isin(feed_ids), F.lit(False))
+    return verdict_rows.withColumn("reason", F.coalesce("reason", F.when(unknown, "unregistered_feed")))
+
+
 def rejected(verdict_rows: DataFrame) -> DataFrame:
     return verdict_rows.where(F.col("reason").isNotNull()).select("doc_id", "feed_id", "reason")
 
@@ -156,17 +191,17 @@ def flatten(parsed: DataFrame) -> DataFrame:
     Nested objects become dotted columns (`rental_uris.android`); numbers are
     converted where their text allows, otherwise NULL.
     """
-    bikes = parsed.select("doc_id", "feed_id", last_updated_seconds().alias("last_updated"),
+    bikes = parsed.where("well_formed").select("doc_id", "feed_id", last_updated_seconds().alias("last_updated"),
                           F.explode("doc.data.bikes").alias("b"))
     b = F.col("b")
     return bikes.select(
         "doc_id", "feed_id", "last_updated",
         b["bike_id"].alias("bike_id"), b["system_id"].alias("system_id"),
-        b["lat"].try_cast("double").alias("lat"), b["lon"].try_cast("double").alias("lon"),
+        _number(b["lat"]).alias("lat"), _number(b["lon"]).alias("lon"),
         b["is_reserved"].alias("is_reserved"), b["is_disabled"].alias("is_disabled"),
         b["vehicle_type_id"].alias("vehicle_type_id"),
-        _int_text(b["last_reported"]).alias("last_reported"),
-        b["current_range_meters"].try_cast("int").alias("current_range_meters"),
+        _seconds(b["last_reported"]).alias("last_reported"),
+        _int_text(b["current_range_meters"]).try_cast("int").alias("current_range_meters"),
         b["station_id"].alias("station_id"), b["pricing_plan_id"].alias("pricing_plan_id"),
         b["rental_uris"]["android"].alias("rental_uris.android"),
         b["rental_uris"]["ios"].alias("rental_uris.ios"))

@@ -50,14 +50,3 @@ def parameterised_query(spark: SparkSession, sql: str, views: dict[str, DataFram
         df.createOrReplaceTempView(name)
     return spark.sql(sql, args=args)
 
-
-# The free-bike search as SQL text over a `state` view; the distance function
-# must be registered as calculate_distance.
-SEARCH_SQL = """
-SELECT feed_id, system_id, bike_id, lat, lon, vehicle_type_id, current_range_meters,
-       calculate_distance(:lat, :lon, lat, lon, 'K') * 1000 AS distance, free_state_start
-FROM state
-WHERE free_state_start > :cutoff AND is_free AND NOT is_reserved AND NOT is_disabled
-  AND calculate_distance(:lat, :lon, lat, lon, 'K') < :max_km
-ORDER BY distance, system_id, bike_id, feed_id
-"""
