@@ -56,15 +56,16 @@ def assign_shards(df: DataFrame, shards: int, text: str = "text") -> DataFrame:
     """
     hashed = text_hashes(F.col(f"`{text}`"))[0]
     df = df.withColumn("size", F.coalesce(F.octet_length(F.col(f"`{text}`")), F.lit(0)).cast("long") + ROW_BYTES)
-    group = F.shiftrightunsigned(hashed, 64 - GROUPS.bit_length() + 1).cast("int")
-    totals = df.groupBy(group.alias("g")).agg(F.sum("size").alias("s")).toPandas()  # GROUPS rows at most
+    group, section, offset = (fresh(df, c) for c in ("group", "section", "offset"))
+    df = df.drop("shard", "slot").withColumn(group, F.shiftrightunsigned(hashed, 64 - GROUPS.bit_length() + 1).cast("int"))
+    totals = df.groupBy(group).agg(F.sum("size").alias("s")).toPandas()  # GROUPS rows at most
     sizes = np.zeros(GROUPS, np.int64)
-    sizes[totals.g] = totals.s
-    cuts = F.array(*[F.lit(c) for c in minimax_cuts(sizes, shards)])
-    df = df.withColumn("shard", F.size(F.filter(cuts, lambda c: c <= group)) - 1)
+    sizes[totals[group]] = totals.s
+    places = np.searchsorted(minimax_cuts(sizes, shards), np.arange(GROUPS), "right") - 1
+    table = df.sparkSession.createDataFrame(list(enumerate(places.tolist())), f"{group} int, shard int")
+    df = df.join(F.broadcast(table), group).drop(group)
 
     # Rows are numbered within sections and moved up by the rows of the sections before.
-    section, offset = fresh(df, "section"), fresh(df, "offset")
     others = [F.col(f"`{c}`") for c, kind in df.dtypes if c != text and not kind.startswith(("map", "variant"))]
     df = df.withColumn(section, F.pmod(F.xxhash64(*others, hashed), F.lit(SECTIONS)).cast("int"))
     counts = df.groupBy("shard", section).agg(F.count("*").alias(offset))  # shards * SECTIONS rows at most
