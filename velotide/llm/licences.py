@@ -32,7 +32,7 @@ def canonical_lines(text: Column) -> Column:
     text = F.lower(text)
     for pattern, new in RULES:
         text = F.regexp_replace(text, pattern, new)
-    return F.filter(F.transform(F.split(text, "\n"), F.trim), lambda line: line != "")
+    return F.filter(F.transform(F.split(text, "\n"), lambda line: F.trim(line)), lambda line: line != "")
 
 
 def units(lines: Column) -> Column:

@@ -38,6 +38,7 @@ class PieceModel:
     stepwise: np.ndarray        # ranks whose merges can open an equal or better pair
     first_byte: int             # id of the piece for byte 0
     surfaces: list[bytes]       # what each id stands for in a text
+    unknown: int                # id of the unknown piece
 
     @classmethod
     def load(cls, path: str) -> PieceModel:
@@ -77,7 +78,7 @@ class PieceModel:
                 surfaces.append(model.trainer_spec.unk_surface.encode() if p.type == kinds.UNKNOWN else b"")
         first = next(i for i, p in enumerate(model.pieces) if p.type == kinds.BYTE)
         return cls({p: i for p, i in ids.items() if len(p) == 1}, pairs, merged, rank[merged],
-                   stepwise & results, first, surfaces)
+                   stepwise & results, first, surfaces, model.trainer_spec.unk_id)
 
 
 class Encoder:
@@ -197,15 +198,17 @@ def encode(df: DataFrame, model: PieceModel, text: str = "text", ids: str = "ids
     return add_from_text(df, text, [T.StructField(ids, T.ArrayType(T.IntegerType()))], start)
 
 
-def join_surfaces(surfaces: pa.Array, ids: pa.Array) -> list[str]:
-    """Text of each id list; a byte that is no UTF-8 becomes U+FFFD by itself."""
+def join_surfaces(surfaces: pa.Array, unknown: int, ids: pa.Array) -> list[str]:
+    """Text of each id list, without the space that encoding puts in front; a
+    byte that is no UTF-8 becomes U+FFFD by itself."""
     ids = pc.fill_null(ids, pa.scalar([], ids.type))
     flat = ids.flatten()
     sizes = pc.list_value_length(ids).to_numpy(zero_copy_only=False)
     parts = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), surfaces.take(flat))
     texts = []
-    for raw in pc.binary_join(parts, b"").to_pylist():
-        raw = raw[1:] if raw[:1] == b" " else raw
+    first = pc.fill_null(pc.list_element(pc.list_slice(ids, 0, 1, return_fixed_size_list=True), 0), -1).to_pylist()
+    for raw, piece in zip(pc.binary_join(parts, b"").to_pylist(), first):
+        raw = raw[1:] if raw[:1] == b" " and piece != unknown else raw
         try:
             texts.append(raw.decode())
         except UnicodeDecodeError:
@@ -228,7 +231,7 @@ def decode(df: DataFrame, model: PieceModel, ids: str = "ids", text: str = "deco
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                texts = pa.array(join_surfaces(surfaces, part.column(ids)), pa.string())
+                texts = pa.array(join_surfaces(surfaces, model.unknown, part.column(ids)), pa.string())
                 yield pa.RecordBatch.from_arrays([part.column(c) for c in keep] + [texts], schema.names)
 
     return df.mapInArrow(run, schema)
