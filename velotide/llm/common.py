@@ -56,10 +56,10 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Consecutive parts of a batch with about SLICE_BYTES of text each."""
+def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Consecutive parts of a batch with about `most` bytes of text each."""
     size = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-    part = (np.cumsum(size, dtype=np.int64) - size) // SLICE_BYTES
+    part = (np.cumsum(size, dtype=np.int64) - size) // most
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(size)]
     for a, b in zip(cuts, cuts[1:]):
         if b > a:
@@ -72,7 +72,8 @@ def raw_texts(column: pa.Array) -> list[bytes]:
 
 
 def add_from_text(df: DataFrame, column: str, fields: list[T.StructField],
-                  start: Callable[[], Callable[[pa.RecordBatch], list[pa.Array]]]) -> DataFrame:
+                  start: Callable[[], Callable[[pa.RecordBatch], list[pa.Array]]],
+                  most: int = SLICE_BYTES) -> DataFrame:
     """df with columns that Python computes from one text column, slice by slice.
 
     `start` runs once per task and returns the function for a slice.  Columns
@@ -84,7 +85,7 @@ def add_from_text(df: DataFrame, column: str, fields: list[T.StructField],
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = start()
         for batch in batches:
-            for part in slices(batch, column):
+            for part in slices(batch, column, most):
                 arrays = [part.column(c) for c in keep] + work(part)
                 yield pa.RecordBatch.from_arrays(arrays, schema.names)
 

@@ -23,7 +23,9 @@ from .common import add_from_text, read_table
 SPACE = "▁"
 NEVER = np.int32(2**31 - 1)
 #: Encoded words that a task remembers before it starts afresh.
-CACHE_WORDS = 400_000
+CACHE_WORDS = 250_000
+#: Text that is encoded at a time; merging takes about a hundred times as much memory.
+ENCODED_BYTES = 1 << 20
 MODEL_FILE = "piece_bpe_32k.model"
 
 
@@ -195,7 +197,7 @@ def encode(df: DataFrame, model: PieceModel, text: str = "text", ids: str = "ids
             return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))]
         return work
 
-    return add_from_text(df, text, [T.StructField(ids, T.ArrayType(T.IntegerType()))], start)
+    return add_from_text(df, text, [T.StructField(ids, T.ArrayType(T.IntegerType()))], start, ENCODED_BYTES)
 
 
 def join_surfaces(surfaces: pa.Array, unknown: int, ids: pa.Array) -> list[str]:
