@@ -5,9 +5,10 @@ repeats, which collapse; a snapshot that lists one bike with two different
 sets of values cannot be trusted, so it is rejected whole (dropping just the
 offending rows would make that bike look absent and invent a trip).
 
-The work is keyed by bike: one hash shuffle on (feed_id, system_id, bike_id)
-serves the de-duplication (its grouping keys contain the bike key), the
-per-key version count, and later every per-bike window in `history`.
+One shuffle by snapshot serves the de-duplication, the count of versions per
+key, the verdicts and the join with the timeline; `history` then deals the
+accepted rows by bike once for all its windows.  The plan is the same at every
+size.
 """
 
 from __future__ import annotations
@@ -15,42 +16,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from velotide.schemas import BIKE_KEY, OBSERVATION_COLUMNS, OBSERVATION_KEY, SNAPSHOT_KEY
-
-# Timelines up to this many snapshots are broadcast to the bike-partitioned
-# observations; larger ones are joined with a shuffle.  A timeline row is
-# about 40 bytes, so the bound keeps the broadcast under ~80 MB.
-TIMELINE_BROADCAST_ROWS = 2_000_000
+from velotide.schemas import OBSERVATION_COLUMNS, OBSERVATION_KEY, SNAPSHOT_KEY
 
 
 def distinct_rows(sightings: DataFrame) -> DataFrame:
-    """Exact repeats collapsed, hash-partitioned by bike.
+    """Exact repeats collapsed, hash-partitioned by snapshot.
 
     Key columns are never NULL in a valid observation; stating that here
     keeps the scan identical for every branch that reads it (the snapshot
     join would otherwise infer NOT NULL filters for one branch only), so
-    the bike-keyed shuffle is computed once and reused.
+    the shuffle is computed once and reused.
     """
     keyed = sightings.where(F.col("feed_id").isNotNull() & F.col("system_update_time").isNotNull()
                             & F.col("system_id").isNotNull() & F.col("bike_id").isNotNull())
-    return keyed.select(*OBSERVATION_COLUMNS).repartition(*BIKE_KEY).dropDuplicates()
+    return keyed.select(*OBSERVATION_COLUMNS).repartition(*SNAPSHOT_KEY).dropDuplicates()
 
 
 def key_versions(rows: DataFrame) -> DataFrame:
-    """Distinct versions per observation key (input: `distinct_rows`)."""
-    return rows.groupBy(*OBSERVATION_KEY).agg(F.count(F.lit(1)).alias("n_versions"))
+    """Distinct versions per observation key (input: `distinct_rows`), and the
+    latitudes they span."""
+    on_earth = F.when(F.abs("lat") <= 90, F.col("lat"))
+    return rows.groupBy(*OBSERVATION_KEY).agg(
+        F.count(F.lit(1)).alias("n_versions"), F.min(on_earth).alias("south"), F.max(on_earth).alias("north"))
 
 
 def snapshot_verdicts(rows: DataFrame) -> DataFrame:
-    """One row per snapshot: n_bikes listed and whether a bike conflicts.
-
-    Partial aggregation runs before the shuffle, so only one row per snapshot
-    and partition crosses the network.
-    """
+    """One row per snapshot: n_bikes listed, whether a bike conflicts, and the
+    southernmost and northernmost latitude."""
     return (key_versions(rows)
             .groupBy(*SNAPSHOT_KEY)
             .agg(F.count(F.lit(1)).alias("n_bikes"),
-                 (F.max("n_versions") > 1).alias("conflict")))
+                 (F.max("n_versions") > 1).alias("conflict"),
+                 F.min("south").alias("south"), F.max("north").alias("north")))
 
 
 def timeline_from_verdicts(verdicts: DataFrame) -> DataFrame:
@@ -63,27 +60,14 @@ def timeline_from_verdicts(verdicts: DataFrame) -> DataFrame:
     return (verdicts.where(~F.col("conflict"))
             .select("feed_id", "system_update_time",
                     F.lead("system_update_time").over(w).alias("next_time"),
-                    "n_bikes"))
+                    "n_bikes", "south", "north"))
 
 
-def snapshot_count_bound(sightings: DataFrame) -> int:
-    """Number of distinct snapshots in the raw input: an upper bound on the
-    size of any timeline derived from it (reads two columns only)."""
-    return sightings.select(*SNAPSHOT_KEY).distinct().count()
-
-
-def join_timeline(rows: DataFrame, timeline: DataFrame, bound: int | None) -> DataFrame:
+def join_timeline(rows: DataFrame, timeline: DataFrame) -> DataFrame:
     """Attach next_time to each row of an accepted snapshot; rows of rejected
-    snapshots fall out of the inner join.
-
-    When the timeline is provably small it is broadcast, which keeps `rows`
-    partitioned by bike for the windows that follow; otherwise it is joined
-    with a shuffle on the snapshot key.
-    """
-    tl = timeline.select("feed_id", "system_update_time", "next_time")
-    if bound is not None and bound <= TIMELINE_BROADCAST_ROWS:
-        tl = F.broadcast(tl)
-    return rows.join(tl, SNAPSHOT_KEY, "inner")
+    snapshots fall out of the inner join.  `rows` is dealt by snapshot already,
+    so only the timeline moves."""
+    return rows.join(timeline.select("feed_id", "system_update_time", "next_time"), SNAPSHOT_KEY)
 
 
 class ArchiveView:
@@ -91,45 +75,23 @@ class ArchiveView:
 
     `accepted` carries next_time (the feed's next accepted snapshot, NULL for
     the last) beside the stored columns; `timeline` has one row per accepted
-    snapshot.  Both derive from one bike-keyed shuffle of the raw sightings.
+    snapshot.  Both derive from one shuffle of the raw sightings.
     """
 
-    def __init__(self, sightings: DataFrame, broadcast_bound: int | None = None):
-        self.sightings = sightings
+    def __init__(self, sightings: DataFrame):
         self.rows = distinct_rows(sightings)
         self.verdicts = snapshot_verdicts(self.rows)
         self.timeline = timeline_from_verdicts(self.verdicts)
-        if broadcast_bound is None:
-            broadcast_bound = snapshot_count_bound(sightings)
-        self.bound = broadcast_bound
-        self.accepted = join_timeline(self.rows, self.timeline, self.bound)
+        self.accepted = join_timeline(self.rows, self.timeline)
 
     def accepted_rows(self) -> DataFrame:
         return self.accepted.select(*OBSERVATION_COLUMNS)
 
-    def restricted(self, at) -> "RestrictedView":
-        return RestrictedView(self, at)
-
-
-class RestrictedView:
-    """The archive as it stood at instant `at`: snapshots after it are
-    ignored and the last one at or before it ends the timeline."""
-
-    def __init__(self, view: ArchiveView, at):
-        from velotide.functions.durations import instant
-        cut = instant(at)
-        self.timeline = (view.timeline.where(F.col("system_update_time") <= cut)
-                         .withColumn("next_time", F.when(F.col("next_time") <= cut,
-                                                         F.col("next_time"))))
-        self.accepted = (view.accepted.where(F.col("system_update_time") <= cut)
-                         .withColumn("next_time", F.when(F.col("next_time") <= cut,
-                                                         F.col("next_time"))))
-
 
-def accepted_sightings(sightings: DataFrame, broadcast_bound: int | None = None) -> DataFrame:
+def accepted_sightings(sightings: DataFrame) -> DataFrame:
     """Validated observations: distinct rows of every snapshot without a
     conflicting bike, all stored columns."""
-    return ArchiveView(sightings, broadcast_bound).accepted_rows()
+    return ArchiveView(sightings).accepted_rows()
 
 
 def rejected_snapshots(sightings: DataFrame) -> DataFrame:

@@ -109,7 +109,7 @@ def history_at_snapshot(raw: DataFrame, feed: str, t) -> DataFrame:
     if t is None:
         return raw.select(*OBSERVATION_COLUMNS).limit(0)
     one = raw.where((F.col("feed_id") == feed) & (F.col("system_update_time") == instant(t)))
-    return validation.ArchiveView(one, broadcast_bound=1).accepted_rows()
+    return validation.ArchiveView(one).accepted_rows()
 
 
 def pending_sightings(spark: SparkSession, data_dir: str, mark=PENDING_MARK) -> DataFrame:

@@ -62,17 +62,3 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     finally:
         spark.conf.set(cleanup, before)
     return spark.read.schema(df.schema).parquet(path)
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    Feed documents compress about fifty-fold, so a small file can hold a lot
-    of JSON to parse while giving a single scan task.  Such a scan is
-    redistributed round-robin (a cheap shuffle of little data); scans that
-    already have enough partitions are left alone.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -101,18 +101,13 @@ def conform(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return df.select(*cols)
 
 
-def observations(parsed: DataFrame, accepted: DataFrame, configs: dict[FeedConfig, list[str]],
-                 broadcast_accepted: bool) -> DataFrame:
+def observations(parsed: DataFrame, accepted: DataFrame,
+                 configs: dict[FeedConfig, list[str]]) -> DataFrame:
     """Observation rows of accepted documents, each feed loaded by its config.
 
-    `accepted` has one row per accepted document (doc_id).  It is broadcast
-    when its size bound allows; otherwise it is joined on doc_id with a
-    shuffle.
+    `accepted` has one row per accepted document (doc_id).
     """
-    ids = accepted.select("doc_id")
-    if broadcast_accepted:
-        ids = F.broadcast(ids)
-    keep = parsed.join(ids, "doc_id", "left_semi")
+    keep = parsed.join(accepted.select("doc_id"), "doc_id", "left_semi")
     parts = []
     for cfg, feeds in configs.items():
         rows = transform(cfg.parser)(keep.where(F.col("feed_id").isin(feeds)))
