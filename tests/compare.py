@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["bike_sightings", "feed_documents", "feed_registry", "api_requests"]
+TABLES = ["bike_sightings", "feed_documents", "feed_registry", "api_requests", "plan_documents", "plan_feeds"]
 
 
 def data_root() -> str:

@@ -112,3 +112,13 @@ SELECT r.request_id, total_distance, total_seconds,
        coalesce(n, 0)::BIGINT AS total_trip_count
 FROM req r LEFT JOIN m USING (request_id)
 """
+
+SEARCH_DEMAND_GAPS_SQL = "WITH " + SEARCH_REPLAY_CTE + """,
+nearest AS (SELECT request_id, min(distance) AS nearest FROM answers GROUP BY request_id)
+SELECT CAST(floor(lat * 100) AS INTEGER) AS lat_cell, CAST(floor(lon * 100) AS INTEGER) AS lon_cell,
+       count(*) AS n_searches, count(*) - count(nearest) AS n_unserved, avg(nearest) AS mean_nearest
+FROM parsed_requests LEFT JOIN nearest USING (request_id)
+WHERE endpoint = '/api/free_bikes' AND received_at < TIMESTAMPTZ '2026-12-07 00:00:00+00'
+  AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180
+GROUP BY ALL
+"""

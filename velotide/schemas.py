@@ -94,3 +94,17 @@ DOCUMENT_SCHEMA = T.StructType([
     ])),
     T.StructField("_corrupt_record", T.StringType()),
 ])
+
+# Price list as published; numbers are read as text, since some feeds quote them.
+PLAN_DOCUMENT_SCHEMA = T.StructType([
+    T.StructField("last_updated", T.StringType()),
+    T.StructField("data", T.StructType([
+        T.StructField("plans", T.ArrayType(T.StructType([
+            T.StructField("plan_id", T.StringType()),
+            T.StructField("currency", T.StringType()),
+            T.StructField("price", T.StringType()),
+            T.StructField("per_min_pricing", T.ArrayType(T.StructType([
+                T.StructField(c, T.StringType()) for c in ("start", "rate", "interval", "end")]))),
+        ]))),
+    ])),
+])

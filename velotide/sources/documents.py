@@ -71,7 +71,7 @@ def _seconds(c: Column) -> Column:
     return F.when(value.between(-LATEST_SECOND, LATEST_SECOND), value)
 
 
-def _number(c: Column) -> Column:
+def number(c: Column) -> Column:
     return F.when(c.rlike(NUMBER_TEXT), c.try_cast("double"))
 
 
@@ -81,8 +81,8 @@ def last_updated_seconds() -> Column:
 
 def _bike_fault(b: Column) -> Column:
     checks = [b[c].isNull() for c in REQUIRED_TEXT + REQUIRED_FLAGS]
-    checks += [_number(b["lat"]).isNull(),
-               _number(b["lon"]).isNull(),
+    checks += [number(b["lat"]).isNull(),
+               number(b["lon"]).isNull(),
                _seconds(b["last_reported"]).isNull(),
                _int_text(b["current_range_meters"]).try_cast("int").isNull()]
     fault = checks[0]
@@ -197,7 +197,7 @@ def flatten(parsed: DataFrame) -> DataFrame:
     return bikes.select(
         "doc_id", "feed_id", "last_updated",
         b["bike_id"].alias("bike_id"), b["system_id"].alias("system_id"),
-        _number(b["lat"]).alias("lat"), _number(b["lon"]).alias("lon"),
+        number(b["lat"]).alias("lat"), number(b["lon"]).alias("lon"),
         b["is_reserved"].alias("is_reserved"), b["is_disabled"].alias("is_disabled"),
         b["vehicle_type_id"].alias("vehicle_type_id"),
         _seconds(b["last_reported"]).alias("last_reported"),
