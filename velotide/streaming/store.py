@@ -78,12 +78,17 @@ class BatchStore:
             *[self.path(table, b) for b in present])
         return df.select(*[F.col(f.name) for f in schema])
 
-    def latest(self, table: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-        """The newest committed version of a table rewritten whole per batch."""
+    def newest(self, table: str, before: int | None = None) -> int | None:
+        """The newest committed batch that wrote `table`."""
         for b in reversed(self.committed()):
             if (before is None or b < before) and self._exists(table, b):
-                return self.read(table, schema, [b])
-        return self.spark.createDataFrame([], schema)
+                return b
+        return None
+
+    def latest(self, table: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+        """The newest committed version of a table rewritten whole per batch."""
+        found = self.newest(table, before)
+        return self.spark.createDataFrame([], schema) if found is None else self.read(table, schema, [found])
 
     def _exists(self, table: str, batch_id: int) -> bool:
         fs, hpath = self._fs(self.path(table, batch_id))
