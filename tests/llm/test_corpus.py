@@ -146,7 +146,18 @@ def test_boilerplate_lines(spark):
     got = {r.doc_id: (r.text, r.n_removed_lines) for r in lines.remove_boilerplate(
         spark.createDataFrame(rows, "doc_id int, source string, text string")).collect()}
     assert got[3] == (f"\n{body.format(3)}\nOn eight sites", 1) and got[9] == (f"\n{body.format(9)}", 1)
-    assert got[20] == ("Share this page", 0) and got[21] == (None, 0) and got[22] == ("", 0) and got[None] == (body.format("x"), 1)
+    assert got[20] == ("", 1) and got[21] == (None, 0) and got[22] == ("", 0) and got[None] == (body.format("x"), 1)
+
+
+def test_boilerplate_goes_from_every_text_and_copied_texts_stay(spark):
+    article = [f"Line {i} of an article that many sites have copied." for i in range(12)]
+    rows = [(i, f"site{i}", f"Only {i}\nWe use cookies to improve your visit") for i in range(12)]
+    rows += [(100 + i, f"site{i}", "\n".join(article)) for i in range(15)]
+    rows += [(200 + i, f"site{i}", "\n".join(["Near " + x if j == i % 12 else "Near copy: " + x for j, x in enumerate(article)])) for i in range(15)]
+    rows += [(300 + i, f"site{i}", f"A text of its own, number {i}, that is longer than the notice.\nWe use cookies to improve your visit") for i in range(12)]
+    got = {r.doc_id: r.text for r in lines.remove_boilerplate(spark.createDataFrame(rows, "doc_id int, source string, text string")).collect()}
+    assert all(got[i] == f"Only {i}" for i in range(12))
+    assert all(got[i] == text for i, _, text in rows if 100 <= i < 300)
 
 
 def test_licences(spark):
