@@ -1,6 +1,7 @@
 """Operators over whole texts against brute-force versions."""
 
 import math
+import random
 from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
@@ -139,6 +140,18 @@ def test_quality_tells_held_out_documents_apart(spark):
     assert min(v for k, v in scores.items() if k < 1000 and k % 2) > max(v for k, v in scores.items() if k >= 1000)
 
 
+def test_quality_keeps_good_texts_with_many_unlabelled_copies(spark):
+    # Made-up text: all documents are drawn from the same words, so all are as good.
+    rng = random.Random(3)
+    words = [f"word{i}" for i in range(3000)]
+    docs = [[" ".join(rng.choice(words) for _ in range(12)) for _ in range(10)] for _ in range(302)]
+    exact, near = docs[300], docs[301]
+    docs += [exact] * 100 + [[*near, f"Shared by reader {i}"] for i in range(100)]
+    got = quality.judge_quality(spark.createDataFrame([(i, "\n".join(x)) for i, x in enumerate(docs)], "doc_id long, text string"),
+                                spark.range(0, 300, 2).toDF("doc_id"))
+    assert got.where("doc_id >= 300 and not kept").count() == 0
+
+
 def test_boilerplate_lines(spark):
     body = "A long enough line that only document {} has, so that it outweighs the rest of its text by far."
     rows = [(i, f"site{i}", f" Share this page \n\n{body.format(i)}\nOn eight sites" if i < 8 else f"Share this page\n\n{body.format(i)}") for i in range(12)]

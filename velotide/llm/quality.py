@@ -1,8 +1,8 @@
 """Quality rules: does a text read like trusted texts or like the raw crawl?
 
 Words and word pairs are hashed into a fixed number of buckets.  The bucket
-shares in trusted documents and in the whole corpus are two multinomials; a
-document's score is the mean log-likelihood ratio of its n-grams, so long and
+shares in trusted documents and in the whole corpus are two multinomials, to
+which each distinct line adds once, however many copies it has; a document's score is the mean log-likelihood ratio of its n-grams, so long and
 short texts compare.  Plain counts (length, symbols, repeats) come with it.
 """
 
@@ -69,9 +69,15 @@ def facts(text: Column, weights: Column) -> Column:
 
 
 def bucket_weights(df: DataFrame, text: Column, trusted: Column) -> DataFrame:
-    """One row with the log-likelihood ratio of every bucket, from all of df."""
+    """One row with the log-likelihood ratio of every bucket, from all of df.
+
+    Equal lines count once, and as trusted if one of them is: else a good text
+    with many copies that nobody has labelled would look typical of the raw crawl.
+    """
     spark = df.sparkSession
-    grams = df.select(trusted.alias("trusted"), F.explode_outer(let(words_of(text), hashed_ngrams)).alias("bucket"))
+    lines = df.select(trusted.alias("trusted"), F.explode(F.split(text, "\n")).alias("line"))
+    lines = lines.groupBy(F.trim("line").alias("line")).agg(F.max("trusted").alias("trusted"))
+    grams = lines.select("trusted", F.explode(let(words_of(F.col("line")), hashed_ngrams)).alias("bucket"))
     counts = grams.groupBy("bucket").agg(F.count("*").alias("raw"), F.count_if("trusted").alias("target"))
     counts = spark.range(BUCKETS).select(F.col("id").cast("int").alias("bucket")).join(counts, "bucket", "left").fillna(0)
     rows = counts.agg(F.sum("raw").alias("n_raw"), F.sum("target").alias("n_target"),
