@@ -2,11 +2,12 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from velotide.llm import decontaminate, licences, lines, lm, quality, repeats, similar
+from velotide.llm import decontaminate, licence_texts, licences, lines, lm, quality, repeats, similar
 
 
 def words_of(text):
@@ -180,3 +181,20 @@ def test_licences(spark):
     got = {r.doc_id: (r.licence, r.notices) for r in licences.scan_licences(
         spark.createDataFrame(rows + rows[:1], "doc_id int, text string")).collect()}
     assert got == {1: ("MIT", []), 2: (None, ["CC-BY-NC-4.0"]), 3: (None, []), 4: (None, []), 5: (None, [])}
+
+
+def test_whole_licences_and_standard_headers(spark):
+    known = {name: body for name, body in reversed(licence_texts.LICENCE_TEXTS) if len(body) > 500}
+    assert {"Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0", "CC0-1.0", "CC-BY-SA-4.0", "BSD-3-Clause"} <= set(known)
+    apart = {name: re.sub(r"(?m)^(.*Copyright \(C\).*)$", r"\n\1\n", known[name]) for name in ("Apache-2.0", "GPL-3.0-only", "MPL-2.0")}
+    rewrapped = {name: "\n\n".join(" ".join(x.split()) for x in re.split(r"\n\s*\n", body)) for name, body in apart.items()}
+    bsd = known["BSD-3-Clause"].replace("the copyright holder nor", "Example Inc. nor")
+    rows = [(name, body) for name, body in [*known.items(), *rewrapped.items()]]
+    rows += [("BSD-3-Clause", re.sub(r"(?m)^\d\.", mark, bsd)) for mark in "*-"]
+    got = licences.scan_licences(spark.createDataFrame(rows, "name string, text string")).collect()
+    assert [r.name for r in got if r.licence != r.name] == []
+    headers = [("Apache-2.0", '# Copyright 2020 A. Person\n#\n# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use this file'),
+               ("GPL-3.0-or-later", " * This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU General Public License as"
+                " published by\n * the Free Software Foundation, either version 3 of the License, or\n * (at your option) any later version.\n *\n * More.")]
+    got = licences.scan_licences(spark.createDataFrame(headers, "name string, text string")).collect()
+    assert all(r.notices == [r.name] and r.licence is None for r in got)

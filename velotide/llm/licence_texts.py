@@ -1,4 +1,10 @@
-"""Known licences: full texts, and the notices that name a licence."""
+"""Known licences: full texts, and the notices that name a licence.
+
+Long texts lie in licence_files, each under the licence's name.
+"""
+
+import re
+from importlib import resources
 
 _BSD_TERMS = """Redistribution and use in source and binary forms, with or without modification,
 are permitted provided that the following conditions are met:
@@ -41,6 +47,42 @@ AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY
 CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS
 IN THE SOFTWARE."""
 
+_APACHE_LINE = 'Licensed under the Apache License, Version 2.0 (the "License");'
+
+
+def long_texts() -> list[tuple[str, str]]:
+    """The texts in licence_files, with and without the advice on use after the
+    terms, each as it is and with every paragraph on one line."""
+    found = []
+    for file in sorted(resources.files(__package__).joinpath("licence_files").iterdir(), key=lambda f: f.name):
+        body = file.read_text(encoding="utf-8")
+        found.append((file.name.removesuffix(".txt"), body))
+        end = re.search(r"(?m)^\s*(END OF TERMS AND CONDITIONS|(?=ADDENDUM: How to use))", body)
+        if end:
+            found += [(found[-1][0], body[:end.end()]), (found[-1][0], body[:end.start()])]
+    return found + [(name, one_line_each(body)) for name, body in found]
+
+
+def one_line_each(body: str) -> str:
+    """The text with every paragraph on one line; copyright lines stay apart."""
+    apart = re.sub(r"(?m)^(.*Copyright \(C\).*)$", r"\n\1\n", body)
+    return "\n\n".join(" ".join(x.split()) for x in re.split(r"\n\s*\n", apart))
+
+
+def gnu_headers() -> list[tuple[str, str]]:
+    """What the GNU licences ask to be put at the top of source files."""
+    found = []
+    for short, kind, versions in (("GPL", "", "1 2 3"), ("LGPL", "Library ", "2"), ("LGPL", "Lesser ", "2.1 3"), ("AGPL", "Affero ", "3")):
+        for version in versions.split():
+            name = f"{short}-{version if '.' in version else version + '.0'}"
+            for work in ("program", "library", "software", "file"):
+                start = (f"This {work} is free software: you can redistribute it and/or modify it under the terms of the "
+                         f"GNU {kind}General Public License as published by the Free Software Foundation, ")
+                found += [(f"{name}-or-later", f"{start}either version {version} of the License, or (at your option) any later version."),
+                          (f"{name}-only", f"{start}version {version} of the License."), (f"{name}-only", f"{start}version {version}.")]
+    return found
+
+
 #: Licence name (as in the SPDX list) and a text or notice that stands for it.
 LICENCE_TEXTS = [
     ("MIT", _MIT),
@@ -51,6 +93,17 @@ LICENCE_TEXTS = [
     ("0BSD", f"{_ISC_GRANT}.\n{_ISC_DISCLAIMER}"),
     ("BSD-2-Clause", f"{_BSD_TERMS}\n{_BSD_DISCLAIMER}"),
     ("BSD-3-Clause", f"{_BSD_TERMS}\n{_BSD_ENDORSEMENT}\n{_BSD_DISCLAIMER}"),
+    ("BSD-2-Clause", f"BSD 2-Clause License\n{_BSD_TERMS}\n{_BSD_DISCLAIMER}"),
+    ("BSD-3-Clause", f"BSD 3-Clause License\n{_BSD_TERMS}\n{_BSD_ENDORSEMENT}\n{_BSD_DISCLAIMER}"),
+    *long_texts(),
+    *gnu_headers(),
+    ("Apache-2.0", _APACHE_LINE),
+    ("Apache-2.0", f"{_APACHE_LINE} you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+                "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+    *[(f"CC-{short}-4.0", f"This work is licensed under a Creative Commons {name} 4.0 International License.") for short, name in (
+        ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"), ("BY-ND", "Attribution-NoDerivatives"),
+        ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"))],
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
