@@ -1,5 +1,6 @@
 """Stored fleet tables, prices and public ids."""
 
+import os
 import tempfile
 from collections import Counter
 from datetime import datetime, timezone
@@ -8,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from velotide.operators import history, pricing
+from velotide.operators import history, pricing, validation
 from velotide.plans import archive, feeds, fleet, fleet_sql, requests, requests_sql
-from velotide.schemas import STATE_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA
+from velotide.schemas import TRIP_COLUMNS
 from velotide.streaming.store import BatchStore
+from velotide.streaming.tracking import FleetTables
 
 
 def same(a, b):
@@ -21,6 +23,7 @@ def same(a, b):
 
 @pytest.mark.parametrize("job, sql", [
     (fleet.commit_fleet_update, fleet_sql.COMMIT_FLEET_UPDATE_SQL),
+    (fleet.regular_fleet_updates, fleet_sql.REGULAR_FLEET_UPDATES_SQL),
     (fleet.revenue_by_bike, fleet_sql.REVENUE_BY_BIKE_SQL),
     (requests.search_demand_gaps, requests_sql.SEARCH_DEMAND_GAPS_SQL),
 ])
@@ -28,24 +31,60 @@ def test_job_equals_its_statement(spark, data_dir, duck_con, job, sql):
     assert_same_rows(job(spark, data_dir), duck_con, sql, abs_tol=1e-3)
 
 
+def stored(fleet_tables):
+    return [Counter(map(tuple, x.collect())) for x in (fleet_tables.state(), fleet_tables.trips())]
+
+
 def test_interrupted_update_leaves_both_old_tables(spark, small_dir, monkeypatch):
-    store = BatchStore(spark, tempfile.mkdtemp(prefix="fleet-"))
-    fleet.load_fleet(store, archive.archive_view(spark, small_dir).accepted)
-    tables = lambda: [sorted(map(str, store.latest(t, s).collect())) for t, s in (("state", STATE_SCHEMA), ("trips", TRIP_SCHEMA))]
-    old = tables()
+    tables = FleetTables(BatchStore(spark, tempfile.mkdtemp(prefix="fleet-")))
+    sightings = spark.read.parquet(f"{small_dir}/bike_sightings.parquet")
+    fleet.update_fleet(tables, fleet.before(sightings, fleet.FIRST_LOAD_BEFORE))
+    old = stored(tables)
 
     def stop(version):
         raise KeyboardInterrupt
     with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
-        patched.setattr(store, "commit", stop)
-        fleet.update_fleet(store)
-    assert tables() == old
-    fleet.update_fleet(store)
-    new = tables()
+        patched.setattr(tables.store, "commit", stop)
+        fleet.update_fleet(tables, sightings)
+    assert stored(tables) == old
+    assert fleet.update_fleet(tables, sightings) == 1
+    new = stored(tables)
     assert new[0] != old[0] and new[1] != old[1]
-    fleet.update_fleet(store)
-    assert tables() == new
-    same(store.latest("trips", TRIP_SCHEMA), archive.trips_from_history(spark, small_dir))
+    assert fleet.update_fleet(tables, sightings) is None and stored(tables) == new
+    same(tables.state(), archive.fleet_state_from_history(spark, small_dir))
+    same(tables.trips(), archive.trips_from_history(spark, small_dir))
+
+
+def test_runs_over_a_growing_archive_equal_one_pass(spark, small_dir, tmp_path):
+    whole = spark.read.parquet(f"{small_dir}/bike_sightings.parquet")
+    feeds_there = [r.feed_id for r in whole.select("feed_id").distinct().orderBy("feed_id").collect()]
+    root = str(tmp_path / "fleet")
+    # One feed is new in the second archive, with snapshots older than the others' marks.
+    for i, rows in enumerate((fleet.before(whole, "2026-12-06 12:00:00").where(F.col("feed_id") != feeds_there[0]), whole)):
+        folder = str(tmp_path / f"archive{i}")
+        rows.write.parquet(f"{folder}/bike_sightings.parquet")
+        got = fleet.commit_fleet_update(spark, folder, root)
+        same(got, fleet.commit_fleet_update(spark, folder))
+    same(FleetTables(BatchStore(spark, root)).trips(), archive.trips_from_history(spark, small_dir))
+
+
+def test_updates_write_only_changes_and_storage_stays_bounded(spark, small_dir):
+    root = tempfile.mkdtemp(prefix="fleet-")
+    tables = FleetTables(BatchStore(spark, root))
+    tables.bikes.buckets = 2
+    sightings = spark.read.parquet(f"{small_dir}/bike_sightings.parquet").persist()
+    snapshots = sightings.select(F.col("system_update_time").cast("string").alias("time"), "feed_id").distinct().orderBy("time").collect()
+    for i, (last, after) in enumerate(zip(snapshots[9:], snapshots[10:18])):
+        early = fleet.before(sightings, after.time)
+        fleet.update_fleet(tables, early)
+        written = {r.feed_id for r in spark.read.parquet(f"{root}/state/batch={i}").select("feed_id").distinct().collect()}
+        assert i == 0 or written == {last.feed_id}
+        count = lambda table: len([d for d in os.listdir(f"{root}/{table}") if d.startswith("batch=")])
+        assert count("state") <= 3 and count("state_whole") <= 3 and count("marks") <= 2 and count("staging") == 0
+    view = validation.ArchiveView(early)
+    same(tables.state(), history.state(history.annotate(view.accepted)))
+    same(tables.trips(), history.trips(history.annotate(view.accepted)))
+    sightings.unpersist()
 
 
 def test_public_ids_change_with_each_spell(spark, small_dir):

@@ -6,24 +6,30 @@ of a version or none of it, also after an interrupted run.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from velotide.functions.durations import instant
 from velotide.operators import history, pricing, release, validation
 from velotide.plans.archive import archive_view, trips_from_history
 from velotide.plans.feeds import document_view
-from velotide.schemas import (BIKE_KEY, OBSERVATION_COLUMNS, OBSERVATION_SCHEMA, SNAPSHOT_KEY, STATE_COLUMNS,
-                              STATE_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA)
+from velotide.schemas import BIKE_KEY, OBSERVATION_COLUMNS, OBSERVATION_SCHEMA, SNAPSHOT_KEY, TRIP_COLUMNS, TRIP_SCHEMA
 from velotide.session import materialize, scratch_path
 from velotide.sources import documents, registry
 from velotide.sources.tables import feed_registry, read_table, sightings
 from velotide.streaming.ingest import MARK_SCHEMA
 from velotide.streaming.store import BatchStore
-from velotide.streaming.tracking import seeded_history
+from velotide.streaming.tracking import FleetTables
+
+APPLIED_SCHEMA = T.StructType([OBSERVATION_SCHEMA[c] for c in SNAPSHOT_KEY])
 
-# The snapshots up to here are loaded at first, the later ones by an update.
-FIRST_LOAD_UNTIL = "2026-12-06 00:00:00"
+# Snapshots before this time are loaded first, the later ones by an update.
+FIRST_LOAD_BEFORE = "2026-12-06 00:00:01"
+# When the nightly updates ran.
+NIGHTS = [f"2026-12-{day:02d} 00:00:00" for day in range(2, 8)]
 
 
 def with_timeline(observations: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -33,59 +39,98 @@ def with_timeline(observations: DataFrame, snapshots: DataFrame) -> DataFrame:
     return observations.join(timeline, SNAPSHOT_KEY)
 
 
-def load_fleet(store: BatchStore, accepted: DataFrame, until=FIRST_LOAD_UNTIL) -> None:
-    """Store bike state and trips as of `until`; later observations wait in
-    the staging table."""
-    early = F.col("system_update_time") <= instant(until)
-    first = accepted.where(early).select(*OBSERVATION_COLUMNS)
-    snapshots = first.select(*SNAPSHOT_KEY).distinct()
-    annotated = history.annotate(with_timeline(first, snapshots))
-    store.write(history.state(annotated).select(*STATE_COLUMNS), "state", 0)
-    store.write(history.trips(annotated).select(*TRIP_COLUMNS), "trips", 0)
-    marks = snapshots.groupBy("feed_id").agg(F.unix_seconds(F.max("system_update_time")).alias("mark"))
-    store.write(marks, "marks", 0)
-    store.write(accepted.where(~early).select(*OBSERVATION_COLUMNS), "staging", 0)
-    store.commit(0)
-
-
-def update_fleet(store: BatchStore) -> None:
-    """Apply all staged snapshots to state and trips and purge them from
-    staging, as one new version.  Without staged snapshots nothing changes."""
-    staged = store.latest("staging", OBSERVATION_SCHEMA)
-    if staged.isEmpty():
-        return
-    state, trips = store.latest("state", STATE_SCHEMA), store.latest("trips", TRIP_SCHEMA)
+def new_sightings(archive: DataFrame, marks: DataFrame) -> DataFrame | None:
+    """Rows of snapshots above their feed's mark; None if there are none.
+
+    Two narrow columns tell when the first new snapshot was taken, so the scan
+    of all others skips what earlier runs have applied.
+    """
+    known = marks.select("feed_id", F.timestamp_seconds("mark").alias("_mark"))
+
+    def above(rows: DataFrame) -> DataFrame:
+        new = F.col("_mark").isNull() | (F.col("system_update_time") > F.col("_mark"))
+        return rows.join(known, "feed_id", "left").where(new).drop("_mark")
+
+    first = above(archive.select(*SNAPSHOT_KEY)).agg(F.min(F.unix_micros("system_update_time"))).first()[0]
+    return None if first is None else above(archive.where(F.col("system_update_time") >= F.timestamp_micros(F.lit(first))))
+
+
+def update_fleet(fleet: FleetTables, archive: DataFrame) -> int | None:
+    """Apply the accepted snapshots that no earlier run has applied to state
+    and trips, as one new version; returns it, or None if nothing is new.
+
+    The new observations wait in a staging folder of their own, which goes when
+    they are applied; what an interrupted run leaves there is staged again.
+    """
+    store = fleet.store
     marks = store.latest("marks", MARK_SCHEMA)
-    version = store.committed()[-1] + 1
-    snapshots = staged.select(*SNAPSHOT_KEY).distinct()
-    annotated = seeded_history(state, marks, staged, snapshots)
-    store.write(history.state(annotated).select(*STATE_COLUMNS), "state", version)
-    # Open trips go on from the stored state; closed ones stay as they are.
-    closed = trips.where(F.col("end_time").isNotNull())
-    store.write(closed.unionByName(history.trips(annotated).select(*TRIP_COLUMNS)), "trips", version)
-    new_marks = snapshots.select("feed_id", F.unix_seconds("system_update_time").alias("mark"))
-    store.write(marks.unionByName(new_marks).groupBy("feed_id").agg(F.max("mark").alias("mark")), "marks", version)
-    store.write(validation.pending(staged, snapshots).select(*OBSERVATION_COLUMNS), "staging", version)
-    store.commit(version)
+    rows = new_sightings(archive, marks)
+    if rows is None:
+        return None
+    version = max(store.committed(), default=-1) + 1
+    store.retire("marks")
+    store.write(validation.accepted_sightings(rows), "staging", version)
+    staged = store.read("staging", OBSERVATION_SCHEMA, [version])
+    store.write(staged.select(*SNAPSHOT_KEY).distinct(), "applied", version)
+    snapshots = store.read("applied", APPLIED_SCHEMA, [version])
+    changed = not snapshots.isEmpty()
+    if changed:
+        fleet.apply(staged, snapshots, marks, version)
+        new_marks = snapshots.select("feed_id", F.unix_seconds("system_update_time").alias("mark"))
+        store.write(marks.unionByName(new_marks).groupBy("feed_id").agg(F.max("mark").alias("mark")), "marks", version)
+        store.commit(version)
+    store.remove("staging", version)
+    return version if changed else None
 
 
-def stored_fleet(store: BatchStore) -> DataFrame:
+def stored_fleet(fleet: FleetTables) -> DataFrame:
     """State of every bike with its closed trips counted and its open trip."""
-    trips = store.latest("trips", TRIP_SCHEMA).groupBy(*BIKE_KEY).agg(
+    trips = fleet.trips().groupBy(*BIKE_KEY).agg(
         F.count("end_time").alias("n_closed_trips"),
         F.max(F.when(F.col("end_time").isNull(), F.col("start_time"))).alias("open_trip_start"))
-    return store.latest("state", STATE_SCHEMA).join(trips, BIKE_KEY, "left").select(
+    return fleet.state().join(trips, BIKE_KEY, "left").select(
         *BIKE_KEY, "is_free", "free_state_start", "last_reported",
         F.coalesce("n_closed_trips", F.lit(0)).alias("n_closed_trips"), "open_trip_start")
 
 
+def before(archive: DataFrame, time) -> DataFrame:
+    return archive.where(F.col("system_update_time") < instant(time))
+
+
 def commit_fleet_update(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Bring stored state and trips up to the archive's end in one commit."""
-    store = BatchStore(spark, root or scratch_path(spark, "fleet"))
-    if not store.committed():
-        load_fleet(store, archive_view(spark, data_dir).accepted)
-    update_fleet(store)
-    return stored_fleet(store)
+    """Bring stored state and trips up to the archive's end in one commit.
+
+    Given the `root` of earlier runs, only snapshots that arrived since are read.
+    """
+    fleet = FleetTables(BatchStore(spark, root or scratch_path(spark, "fleet")))
+    archive = sightings(spark, data_dir)
+    if not fleet.store.committed():
+        update_fleet(fleet, before(archive, FIRST_LOAD_BEFORE))
+    update_fleet(fleet, archive)
+    return stored_fleet(fleet)
+
+
+def fleet_report(fleet: FleetTables, run_at, version: int | None) -> DataFrame:
+    """What a run applied for each feed, and the bikes and trips stored since."""
+    bikes = fleet.state().groupBy("feed_id").agg(F.count("*").alias("n_bikes"), F.count_if("is_free").alias("n_free"))
+    trips = fleet.trips().groupBy("feed_id").agg(
+        F.count("end_time").alias("n_closed"), F.count_if(F.col("end_time").isNull()).alias("n_open"))
+    applied = fleet.store.read("applied", APPLIED_SCHEMA, [] if version is None else [version])
+    applied = applied.groupBy("feed_id").agg(F.count("*").alias("n_applied"))
+    counts = bikes.join(trips, "feed_id", "left").join(applied, "feed_id", "left")
+    none = lambda name: F.coalesce(name, F.lit(0)).alias(name)
+    return counts.select(instant(run_at).alias("run_at"), "feed_id", none("n_applied"), "n_bikes", "n_free",
+                         none("n_closed"), none("n_open"))
+
+
+def regular_fleet_updates(spark: SparkSession, data_dir: str, root: str | None = None, nights=NIGHTS) -> DataFrame:
+    """Update the stored fleet night after night, and report each run per feed."""
+    fleet = FleetTables(BatchStore(spark, root or scratch_path(spark, "fleet")))
+    archive, reports = sightings(spark, data_dir), []
+    for night in nights:
+        version = update_fleet(fleet, before(archive, night))
+        reports.append(materialize(fleet_report(fleet, night, version), "fleet-report"))
+    return reduce(DataFrame.unionByName, reports)
 
 
 def publish_rotated_feed(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

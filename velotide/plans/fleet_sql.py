@@ -36,3 +36,21 @@ FROM timed t LEFT JOIN plans p
   ON t.feed_id = p.list_feed AND t.valid_from = p.valid_from AND t.pricing_plan_id = p.plan_id
 GROUP BY feed_id, system_id, bike_id, currency
 """
+
+
+def _night_sql(night: str, before: str) -> str:
+    """What a nightly run stores and applies, from all snapshots before it."""
+    cut = f"(SELECT * FROM bike_sightings WHERE system_update_time < TIMESTAMPTZ '{night}+00')"
+    return f"""
+SELECT * FROM (WITH {SEQUENCE_CTE.replace("FROM bike_sightings", f"FROM {cut} b")},
+applied AS (SELECT feed_id, count(*) FILTER (system_update_time >= TIMESTAMPTZ '{before}+00') AS n_applied
+            FROM timeline GROUP BY feed_id),
+bikes AS (SELECT feed_id, count(*) AS n_bikes, count(*) FILTER (is_free) AS n_free FROM state GROUP BY feed_id),
+ridden AS (SELECT feed_id, count(end_time) AS n_closed, count(*) - count(end_time) AS n_open FROM trips GROUP BY feed_id)
+SELECT TIMESTAMPTZ '{night}+00' AS run_at, feed_id, n_applied, n_bikes, n_free,
+       coalesce(n_closed, 0) AS n_closed, coalesce(n_open, 0) AS n_open
+FROM applied JOIN bikes USING (feed_id) LEFT JOIN ridden USING (feed_id)) night"""
+
+
+NIGHTS = [f"2026-12-{day:02d} 00:00:00" for day in range(1, 8)]
+REGULAR_FLEET_UPDATES_SQL = " UNION ALL ".join(_night_sql(b, a) for a, b in zip(NIGHTS, NIGHTS[1:]))
