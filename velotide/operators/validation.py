@@ -34,20 +34,22 @@ def distinct_rows(sightings: DataFrame) -> DataFrame:
 
 def key_versions(rows: DataFrame) -> DataFrame:
     """Distinct versions per observation key (input: `distinct_rows`), and the
-    latitudes they span."""
+    area they span."""
     on_earth = F.when(F.abs("lat") <= 90, F.col("lat"))
     return rows.groupBy(*OBSERVATION_KEY).agg(
-        F.count(F.lit(1)).alias("n_versions"), F.min(on_earth).alias("south"), F.max(on_earth).alias("north"))
+        F.count(F.lit(1)).alias("n_versions"), F.min(on_earth).alias("south"), F.max(on_earth).alias("north"),
+        F.min("lon").alias("west"), F.max("lon").alias("east"))
 
 
 def snapshot_verdicts(rows: DataFrame) -> DataFrame:
     """One row per snapshot: n_bikes listed, whether a bike conflicts, and the
-    southernmost and northernmost latitude."""
+    area the bikes span."""
     return (key_versions(rows)
             .groupBy(*SNAPSHOT_KEY)
             .agg(F.count(F.lit(1)).alias("n_bikes"),
                  (F.max("n_versions") > 1).alias("conflict"),
-                 F.min("south").alias("south"), F.max("north").alias("north")))
+                 F.min("south").alias("south"), F.max("north").alias("north"),
+                 F.min("west").alias("west"), F.max("east").alias("east")))
 
 
 def timeline_from_verdicts(verdicts: DataFrame) -> DataFrame:
@@ -60,7 +62,7 @@ def timeline_from_verdicts(verdicts: DataFrame) -> DataFrame:
     return (verdicts.where(~F.col("conflict"))
             .select("feed_id", "system_update_time",
                     F.lead("system_update_time").over(w).alias("next_time"),
-                    "n_bikes", "south", "north"))
+                    "n_bikes", "south", "north", "west", "east"))
 
 
 def join_timeline(rows: DataFrame, timeline: DataFrame) -> DataFrame:
