@@ -121,7 +121,7 @@ def test_no_document_is_half_read_or_stops_the_job(spark):
     cases = {  # made up for the test
         "": "malformed", "  ": "malformed", good + " more": "malformed", good + good: "malformed",
         f"{good},{good}": "malformed", f'{good},"b":1': "malformed", good.replace('"', "'"): "malformed",
-        f" {good}\n": None, _doc(10**19, [_bike()]): "no_time", _doc(10**16, [_bike()]): "no_time",
+        f" {good}\n": None, good.replace('"ttl"', '"ttl":1,"ttl"'): None, _doc(10**19, [_bike()]): "no_time", _doc(10**16, [_bike()]): "no_time",
         _doc(300, [_bike(lat="48.7d")]): "missing_value", _doc(300, [_bike(lat="NaN")]): "missing_value",
         _doc(300, [_bike(lat="48.7")]): None, _doc(300, [_bike(last_reported=10**19)]): "missing_value",
         _doc(300, [_bike()], ttl=3_000_000_000): None}
@@ -135,7 +135,7 @@ def test_no_document_is_half_read_or_stops_the_job(spark):
 def test_documents_of_unknown_feeds_are_set_aside(spark, made_up):
     view = feeds.DocumentView(made_up)
     log = feeds.documents.ingest_log(feeds.documents.require_registered(view.verdicts, ["f"]))
-    assert {(r["doc_id"], r["reason"]) for r in log.where("feed_id = 'g'").collect()} == {(14, "unregistered_feed")}
+    assert {(r["doc_id"], r["status"], r["reason"]) for r in log.where("feed_id = 'g'").collect()} == {(14, "unregistered", None)}
     assert log.count() == len(MADE_UP)
 
 

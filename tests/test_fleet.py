@@ -121,6 +121,13 @@ def test_late_documents_correct_the_trips(spark, data_dir):
     assert count(changes.where("change = 'added'")) == right - stored
 
 
+def test_a_rate_without_interval_is_due_once(spark):
+    # Made-up price steps.
+    rides = spark.createDataFrame([(0.0,), (5.0,), (30.0,)], "minutes double")
+    steps = F.from_json(F.lit('[{"start":"0","rate":"2","interval":"0"},{"start":"10","rate":"1"}]'), "array<struct<start:string,rate:string,interval:string,end:string>>")
+    assert [r[0] for r in rides.select(pricing.charge(F.col("minutes"), F.lit(1.0), steps)).collect()] == [1.0, 3.0, 4.0]
+
+
 def test_charges(spark):
     # Made-up prices: a quoted price, two steps, a repeated list, a plan that is missing for a while.
     plan = ('{"plan_id":"a","currency":"EUR","price":"1.50","per_min_pricing":'

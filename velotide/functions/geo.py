@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 # Any other code (lower case and NULL included) means statute miles.
 KM_PER_MILE = 1.609344
 NM_PER_MILE = 0.8684
-# Statute miles per degree of arc: 60 nautical miles of 1.1515 statute miles.
-MILES_PER_DEGREE_FACTORS = (60.0, 1.1515)
+# A degree of arc has 60 nautical miles of 1.1515 statute miles each.
+NAUTICAL_MILES_PER_DEGREE = 60.0
+MILES_PER_NAUTICAL_MILE = 1.1515
 
 DEFAULT_POINT = (48.731243, 2.171251)
 
@@ -52,7 +53,7 @@ def distance_miles(lat1, lon1, lat2, lon2) -> Column:
     clamped = (F.when(F.isnan(cos_c), cos_c).when(cos_c > 1.0, F.lit(1.0))
                .when(cos_c < -1.0, F.lit(-1.0)).otherwise(cos_c))
     miles = F.acos(clamped) * F.lit(180.0) / F.lit(math.pi)
-    miles = miles * F.lit(MILES_PER_DEGREE_FACTORS[0]) * F.lit(MILES_PER_DEGREE_FACTORS[1])
+    miles = miles * F.lit(NAUTICAL_MILES_PER_DEGREE) * F.lit(MILES_PER_NAUTICAL_MILE)
     return F.when((a1 == a2) & (b1 == b2), F.lit(0.0)).otherwise(miles)
 
 

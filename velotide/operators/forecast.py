@@ -32,13 +32,17 @@ def departure_demand_forecast(trips: DataFrame, timeline: DataFrame, feeds: Data
                               cells_per_degree: int = 100,
                               horizon_hours: int = HORIZON_HOURS) -> DataFrame:
     """trips: trip rows; timeline: accepted snapshots (feed_id,
-    system_update_time); feeds: (feed_id, timezone)."""
-    tz = F.broadcast(feeds.select("feed_id", "timezone"))
-    snaps = timeline.join(tz, "feed_id")
+    system_update_time); feeds: (feed_id, timezone).  Feeds without a known
+    zone count in UTC."""
+    def with_zone(rows: DataFrame) -> DataFrame:
+        return (rows.join(feeds.select("feed_id", "timezone"), "feed_id", "left")
+                .withColumn("timezone", F.coalesce("timezone", F.lit("UTC"))))
+
+    snaps = with_zone(timeline)
     exposure = (snaps.groupBy("feed_id", F.hour(_local("system_update_time")).alias("hour_of_day"))
                 .agg(F.countDistinct(F.date_trunc("hour", _local("system_update_time")))
                      .alias("n_observed_hours")))
-    counts = (trips.join(tz, "feed_id")
+    counts = (with_zone(trips)
               .groupBy("feed_id",
                        grid_cell("start_lat", cells_per_degree).alias("lat_cell"),
                        grid_cell("start_lon", cells_per_degree).alias("lon_cell"),
@@ -51,7 +55,7 @@ def departure_demand_forecast(trips: DataFrame, timeline: DataFrame, feeds: Data
                      "timezone"))
     ahead = ahead.withColumn("hour_of_day", F.hour(_local("hour"))).drop("timezone")
     profile = counts.join(exposure, ["feed_id", "hour_of_day"])
-    return (F.broadcast(ahead).join(profile, ["feed_id", "hour_of_day"])
+    return (ahead.join(profile, ["feed_id", "hour_of_day"])
             .select("feed_id", "lat_cell", "lon_cell", "hour", "hour_of_day",
                     (F.col("n_departures") / F.col("n_observed_hours")).alias("expected_departures"),
                     "n_departures", "n_observed_hours"))

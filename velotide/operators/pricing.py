@@ -50,11 +50,13 @@ def daily_prices(lists: DataFrame, first: Column, last: Column) -> DataFrame:
 
 def charge(minutes: Column, price: Column, steps: Column) -> Column:
     """The price to unlock plus, for each step, its rate for every interval
-    begun between its start and end minute."""
+    begun between its start and end minute; without an interval, the rate once."""
     def due(total: Column, step: Column) -> Column:
         begin = F.coalesce(number(step["start"]), F.lit(0.0))
         ridden = F.least(minutes, number(step["end"])) - begin
-        begun = F.greatest(F.ceil(ridden / number(step["interval"])), F.lit(0))
+        interval = number(step["interval"])
+        begun = F.when(interval > 0, F.greatest(F.ceil(ridden / F.nullif(interval, F.lit(0.0))), F.lit(0))).otherwise(
+            F.when(ridden > 0, 1).otherwise(0))
         return total + number(step["rate"]) * begun
     return F.aggregate(F.coalesce(steps, F.array()), price, due)
 

@@ -85,6 +85,14 @@ SELECT doc_id, feed_id, fetched_at, to_timestamp(last_updated) AS system_update_
 FROM judged
 """
 
+LOAD_FEED_DOCUMENTS_SQL = f"""
+SELECT doc_id, feed_id, CASE WHEN fetched_at < TIMESTAMPTZ '2026-12-07 12:00:00+00' THEN 1 ELSE 2 END AS run,
+       CASE WHEN known THEN status ELSE 'unregistered' END AS status, CASE WHEN known THEN reason END AS reason,
+       CASE WHEN known AND status = 'accepted' THEN n_bikes ELSE 0 END AS n_stored
+FROM ({DOCUMENT_INGEST_LOG_SQL}) log
+LEFT JOIN (SELECT feed_id, true AS known FROM feed_registry) r USING (feed_id)
+"""
+
 FEED_HEALTH_SQL = "WITH " + VERDICTS_CTE + """,
 log AS (SELECT *, to_timestamp(last_updated) AS t,
                CASE WHEN reason IS NOT NULL THEN 'rejected' WHEN accepted THEN 'accepted'

@@ -16,8 +16,8 @@ Reasons, first failing test wins:
   no_bikes        data.bikes missing, not an array, or empty
   missing_value   a bike lacks a required value or it does not convert
   duplicate_bike  two bikes share (system_id, bike_id)
-Loading adds one more:
-  unregistered_feed  the feed has no registry row to load it by
+Loading sets documents of feeds without a registry row aside, whatever their
+body, as `unregistered`.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from velotide.schemas import DOCUMENT_SCHEMA
 
+UNREGISTERED = "unregistered"
 INTEGER_TEXT = r"^-?[0-9]+$"
 NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 # Epoch seconds from 1970 to the end of the year 9999.
@@ -51,7 +52,7 @@ def parse(documents: DataFrame) -> DataFrame:
 
 
 def is_json(body: Column) -> Column:
-    """Whether a text is exactly one JSON value without repeated keys.
+    """Whether a text is exactly one JSON value.
 
     The parser stops after the first value and ignores what follows.  Inside
     an array only a further element may follow, inside an object only a
@@ -118,10 +119,10 @@ def verdicts(parsed: DataFrame) -> DataFrame:
 
 
 def require_registered(verdict_rows: DataFrame, feed_ids: list[str]) -> DataFrame:
-    """Reject valid documents of feeds without a registry row, so that they
-    are kept aside and leave the feed's mark alone until the feed is known."""
+    """Set documents of feeds without a registry row aside, so that they leave
+    the feed's mark alone until the feed is known."""
     unknown = ~F.coalesce(F.col("feed_id").isin(feed_ids), F.lit(False))
-    return verdict_rows.withColumn("reason", F.coalesce("reason", F.when(unknown, "unregistered_feed")))
+    return verdict_rows.withColumn("reason", F.when(unknown, UNREGISTERED).otherwise(F.col("reason")))
 
 
 def rejected(verdict_rows: DataFrame) -> DataFrame:
@@ -158,7 +159,7 @@ def accept_newer(verdict_rows: DataFrame, marks: DataFrame | None = None,
     out = local.join(carry, ["feed_id", "_block"], "left")
     mark = F.greatest(F.col("_carry"), F.col("_local"))
     if marks is not None:
-        out = out.join(F.broadcast(marks.select("feed_id", F.col("mark").alias("_seed"))),
+        out = out.join(marks.select("feed_id", F.col("mark").alias("_seed")),
                        "feed_id", "left")
         mark = F.greatest(mark, F.col("_seed"))
     out = out.withColumn("mark", mark)
@@ -178,10 +179,11 @@ def ingest_log(verdict_rows: DataFrame, marks: DataFrame | None = None) -> DataF
     """Verdict and bike count for every fetched document."""
     return (accept_newer(verdict_rows, marks)
             .select("doc_id", "feed_id", "fetched_at", "system_update_time",
-                    F.when(F.col("reason").isNotNull(), F.lit("rejected"))
+                    F.when(F.col("reason") == UNREGISTERED, F.lit(UNREGISTERED))
+                    .when(F.col("reason").isNotNull(), F.lit("rejected"))
                     .when(F.col("accepted"), F.lit("accepted"))
                     .otherwise(F.lit("not_newer")).alias("status"),
-                    "reason", F.col("_size").cast("int").alias("n_bikes")))
+                    F.nullif("reason", F.lit(UNREGISTERED)).alias("reason"), F.col("_size").cast("int").alias("n_bikes")))
 
 
 def flatten(parsed: DataFrame) -> DataFrame:

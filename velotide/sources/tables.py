@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velotide.session import use_utc
+from velotide.session import pin_session
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -17,7 +17,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    use_utc(spark)
+    pin_session(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 
