@@ -163,15 +163,43 @@ def test_boilerplate_lines(spark):
     assert got[20] == ("", 1) and got[21] == (None, 0) and got[22] == ("", 0) and got[None] == (body.format("x"), 1)
 
 
-def test_boilerplate_goes_from_every_text_and_copied_texts_stay(spark):
-    article = [f"Line {i} of an article that many sites have copied." for i in range(12)]
-    rows = [(i, f"site{i}", f"Only {i}\nWe use cookies to improve your visit") for i in range(12)]
-    rows += [(100 + i, f"site{i}", "\n".join(article)) for i in range(15)]
-    rows += [(200 + i, f"site{i}", "\n".join(["Near " + x if j == i % 12 else "Near copy: " + x for j, x in enumerate(article)])) for i in range(15)]
-    rows += [(300 + i, f"site{i}", f"A text of its own, number {i}, that is longer than the notice.\nWe use cookies to improve your visit") for i in range(12)]
-    got = {r.doc_id: r.text for r in lines.remove_boilerplate(spark.createDataFrame(rows, "doc_id int, source string, text string")).collect()}
-    assert all(got[i] == f"Only {i}" for i in range(12))
-    assert all(got[i] == text for i, _, text in rows if 100 <= i < 300)
+def brute_boilerplate(rows, limit=10):
+    """Rows of site and text without the lines on so many sites; copies of a text count for one."""
+    site_of, sites = {}, defaultdict(set)
+    for site, text in rows:
+        if site is not None and text is not None:
+            site_of[text] = min(site, site_of.get(text, site))
+    for text, site in site_of.items():
+        for line in text.split("\n"):
+            sites[line.strip(" ")].add(site)
+    gone = lambda line: line.encode().split() and len(sites[line.strip(" ")]) >= limit
+    return Counter((site, text if text is None else "\n".join(x for x in text.split("\n") if not gone(x))) for site, text in rows)
+
+
+def test_boilerplate_equals_a_count_of_all_lines(spark, corpus):
+    rng = random.Random(6)
+    pool = [f"Line {i}" for i in range(60)]
+    rows = [(f"site{rng.randrange(25):02d}", "\n".join([f"Own {i}"] * (i % 3 > 0) + [pool[min(59, int(rng.expovariate(0.1)))] for _ in range(rng.randint(1, 6))]))
+            for i in range(500)]
+    rows += [(f"site{i:02d}", "\n".join(f"Line {j} of a copied article" for j in range(12))) for i in range(20)]
+    rows += [(f"stub{i}", f"Page {i}\n We use cookies ") for i in range(60)]  # pages that are mostly notice
+    rows += [(None, "Page\nWe use cookies"), ("site01", None), ("site02", ""), ("site03", "\n \t\n")]
+    got = lines.remove_boilerplate(spark.createDataFrame(rows, "source string, text string"))
+    assert Counter((r.source, r.text) for r in got.collect()) == brute_boilerplate(rows)
+    assert got.where("source like 'stub%' and text like '%cookies%'").count() == 0
+    got = lines.remove_boilerplate(corpus)
+    assert Counter((r.source, r.text) for r in got.collect()) == brute_boilerplate([(r.source, r.text) for r in corpus.collect()])
+    assert got.columns == [*corpus.columns, "n_removed_lines"]
+
+
+def test_tables_without_rows_or_words(spark, corpus):
+    trusted = spark.range(5).toDF("doc_id")
+    blank = spark.createDataFrame([(1, "", "x"), (2, None, None), (2, " \n", "x")], "doc_id long, text string, source string")
+    for docs, n in ((corpus.where(F.lit(False)), 0), (blank, 3)):
+        judged = quality.judge_quality(docs, trusted)
+        assert judged.count() == n and judged.where("kept or not base_failed").count() == 0
+        assert lines.remove_boilerplate(docs).where("n_removed_lines = 0").count() == n
+        assert licences.scan_licences(docs).where("licence is null").count() == n
 
 
 def test_licences(spark):

@@ -2,25 +2,24 @@
 
 Each line hash gets a HyperLogLog sketch of its sites; sketches merge as Spark
 aggregates, so a line on every page costs no more than a rare one.  Only
-lines whose estimate comes near the limit or over it are counted exactly, and
-there a text that many sites copy counts as one site.
+lines whose estimate comes near the limit are counted exactly.
+
+A text that many sites have copied word for word counts for one site only, so
+that copying it does not turn its own lines into boilerplate.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..session import materialize
 from .common import fresh, read_table, text_hashes
 
 #: Sites from which a line is boilerplate.
 SITES = 10
-#: Lines are counted exactly unless their estimate is further than this share
-#: below SITES; several times the sketches' error.
+#: Lines are counted exactly if their estimate is within this share of SITES;
+#: several times the sketches' error.
 MARGIN = 0.3
-#: Texts that consist of widespread lines to this share, and have the longest of
-#: them in common, are copies of one text.
-ALIKE = 0.8
 
 
 def line_hash(line: Column) -> Column:
@@ -31,41 +30,37 @@ def has_word(line: Column) -> Column:
     return line.rlike(r"[^\x20\x09-\x0D]")
 
 
-def boilerplate(lines: DataFrame, sites: int) -> DataFrame:
+def boilerplate(texts: DataFrame, sites: int) -> DataFrame:
     """The hashes of lines on at least so many sites.
 
-    lines: `line` and its `size`, and the `site`, hash (`text`) and `length` of
-    the text.  Copies of one text count as one site in all, in equal shares for
-    the sites that have them: copying a text does not make its lines boilerplate.
+    texts: the `site` and line hashes (`lines`) of each distinct text.
     """
-    estimates = lines.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", 10)).alias("n"))
-    likely = materialize(estimates.where(F.col("n") >= sites * (1 - MARGIN)).select("line"), "line-spread")
-    found = lines.where("site is not null").join(likely, "line", "left_semi").distinct()
-    in_text = Window.partitionBy("text", "site")
-    longest = F.max(F.struct("size", "line")).over(in_text)["line"]
-    copied = F.when(F.sum("size").over(in_text) >= ALIKE * F.col("length"), longest).otherwise(F.col("text"))
-    found = found.select("line", "site", copied.alias("text")).distinct()
-    share = found.select("line", "site", (1 / F.count("*").over(Window.partitionBy("line", "text"))).alias("share"))
-    spread = share.groupBy("line", "site").agg(F.least(F.sum("share"), F.lit(1.0)).alias("n")).groupBy("line").agg(F.sum("n").alias("n"))
-    return spread.where(F.col("n") > sites - 1e-6).select("line")
+    lines = texts.where("site is not null").select("site", F.explode("lines").alias("line"))
+    spread = lines.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", 10)).alias("n"))
+    spread = materialize(spread.where(F.col("n") >= sites * (1 - MARGIN)), "line-spread")
+    near = spread.where(F.col("n") < sites * (1 + MARGIN)).select("line")
+    counted = lines.join(near, "line", "left_semi").groupBy("line").agg(F.countDistinct("site").alias("n"))
+    return spread.where(F.col("n") >= sites * (1 + MARGIN)).select("line").union(counted.where(F.col("n") >= sites).select("line"))
 
 
 def remove_boilerplate(df: DataFrame, text: str = "text", site: str = "source", sites: int = SITES) -> DataFrame:
     """df without boilerplate lines; `n_removed_lines` counts them.
 
     Lines are compared without the spaces around them; lines without a word
-    stay.  A null site counts as no site; null texts stay null.
-    A column of df named n_removed_lines is replaced.
+    stay.  All copies of one text count for one of their sites, the least.  A null
+    site counts as no site; null texts stay null.  Repeated rows lose the same
+    lines.  A column of df named n_removed_lines is replaced.
     """
     k1, k2, found = (fresh(df, c) for c in ("k1", "k2", "found"))
     first, second = text_hashes(F.col(f"`{text}`"))
     keyed = df.withColumns({k1: first, k2: second})
     split = F.split(F.col(f"`{text}`"), "\n")
-    sized = F.transform(F.filter(split, has_word), lambda line: F.struct(line_hash(line).alias("line"), F.length(F.trim(line)).alias("size")))
-    lines = materialize(keyed.select(F.col(k1), F.col(k2), F.col(f"`{site}`").alias("site"), F.length(F.col(f"`{text}`")).alias("length"),
-                                     F.inline(sized)), "lines")
-    common = boilerplate(lines.select("line", "size", "site", F.col(k1).alias("text"), "length"), sites)
-    found_in = lines.join(common, "line", "left_semi").groupBy(k1, k2).agg(F.collect_set("line").alias(found))
+    hashes = F.array_distinct(F.transform(F.filter(split, has_word), line_hash))
+    texts = keyed.select(F.col(k1), F.col(k2), F.col(f"`{site}`").alias("site"), hashes.alias("lines")).groupBy(k1, k2).agg(
+        F.min("site").alias("site"), F.first("lines", ignorenulls=True).alias("lines"))
+    texts = materialize(texts, "text-lines")
+    found_in = (texts.select(k1, k2, F.explode("lines").alias("line")).join(boilerplate(texts, sites), "line", "left_semi")
+                .groupBy(k1, k2).agg(F.collect_list("line").alias(found)))
 
     kept = F.filter(split, lambda line: ~(has_word(line) & F.array_contains(found, line_hash(line))))
     new = F.array_join(kept, "\n")

@@ -69,7 +69,8 @@ def facts(text: Column, weights: Column) -> Column:
 
 
 def bucket_weights(df: DataFrame, text: Column, trusted: Column) -> DataFrame:
-    """One row with the log-likelihood ratio of every bucket, from all of df.
+    """One row with the log-likelihood ratio of every bucket, from all of df;
+    0 where df has no word of a bucket.
 
     Equal lines count once, and as trusted if one of them is: else a good text
     with many copies that nobody has labelled would look typical of the raw crawl.
@@ -84,7 +85,7 @@ def bucket_weights(df: DataFrame, text: Column, trusted: Column) -> DataFrame:
                       F.sort_array(F.collect_list(F.struct("bucket", "raw", "target"))).alias("rows"))
 
     def ratio(row: Column) -> Column:
-        raw = row["raw"] / F.col("n_raw")
+        raw = row["raw"] / F.nullif("n_raw", F.lit(0))
         target = (row["target"] + PRIOR * BUCKETS * raw) / (F.col("n_target") + PRIOR * BUCKETS)
         return F.coalesce(F.log(target / F.nullif(raw, F.lit(0.0))), F.lit(0.0))
 
