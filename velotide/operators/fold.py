@@ -1,113 +1,86 @@
-"""The per-snapshot update run as a fold, one bike at a time.
-
-This is the iterative form of `history`: starting from empty state, every
-accepted snapshot of a feed is applied in time order, and each step sees
-only the state before it.  A bike's transitions depend only on its own
-state and on whether each snapshot lists it, so the fold runs independently
-per bike: Spark shuffles observations by bike and a grouped-map Arrow
-function walks each bike's observations in snapshot order.  A group holds
-one bike, at most one row per snapshot of its feed.
-
-For each observation the step is the update rule (insert / refresh / return
-and close the open trip); then, if the feed's next snapshot exists and does
-not list the bike, the departure step opens a trip and clears free-since.
+"""The per-snapshot update run as a fold over each bike's observations.
+
+This is the iterative form of `history`: observations are applied in time
+order, and each step sees only what came before it.  What happened to a bike
+over a stretch of time is summed up in a *stretch*: its first and last
+observation, since when it has been free, and its trips so far.  Two stretches
+in a row combine into one, in whatever grouping:
+
+  * if the first ends at the snapshot before the one with which the second
+    begins, the bike stayed, and its free-since carries over;
+  * else it was away, and the return closes a trip.
+
+A single observation is a stretch too.  So each bike's days are folded one by
+one, and then joined, by Spark's own aggregations; no group holds more than the
+observations of a day or the days of a bike.
 """
 
 from __future__ import annotations
 
-import sys
-
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from pyspark.sql.pandas.types import to_arrow_schema
-
-from velotide.schemas import ATTRIBUTES, BIKE_KEY, OBSERVATION_SCHEMA, STATE_COLUMNS, TRIP_COLUMNS
-
-_ATTR_FIELDS = [T.StructField(f.name, f.dataType, True) for f in OBSERVATION_SCHEMA if f.name in ATTRIBUTES]
-
-FOLD_SCHEMA = T.StructType(
-    [T.StructField("kind", T.StringType(), False)]
-    + [T.StructField(c, T.StringType(), False) for c in BIKE_KEY]
-    + _ATTR_FIELDS
-    + [T.StructField("is_free", T.BooleanType(), True),
-       T.StructField("free_state_start", T.TimestampType(), True),
-       T.StructField("start_time", T.TimestampType(), True),
-       T.StructField("end_time", T.TimestampType(), True),
-       T.StructField("start_lat", T.FloatType(), True),
-       T.StructField("start_lon", T.FloatType(), True),
-       T.StructField("end_lat", T.FloatType(), True),
-       T.StructField("end_lon", T.FloatType(), True)]
-)
-
-
-def _fold_rows(cols: dict) -> dict:
-    """Fold one bike's observations (column lists) into output column lists
-    of FOLD_SCHEMA, in snapshot order."""
-    n = len(cols["system_update_time"])
-    order = sorted(range(n), key=lambda i: cols["system_update_time"][i])
-    key = {c: cols[c][0] for c in BIKE_KEY}
-    out = {f: [] for f in FOLD_SCHEMA.fieldNames()}
-
-    def emit(rec):
-        for f in out:
-            out[f].append(rec.get(f))
-
-    free, fss, attrs, open_trip = False, None, None, None
-    for pos, i in enumerate(order):
-        lr = cols["last_reported"][i]
-        if attrs is None:
-            free, fss = True, lr
-        elif free:
-            fss = lr if fss is None else min(fss, lr)
-        else:
-            if open_trip is not None:
-                open_trip.update(end_time=lr, end_lat=cols["lat"][i], end_lon=cols["lon"][i])
-                emit(open_trip)
-                open_trip = None
-            free, fss = True, lr
-        attrs = {c: cols[c][i] for c in ATTRIBUTES}
-        nxt = cols["next_time"][i]
-        seen_next = cols["system_update_time"][order[pos + 1]] if pos + 1 < n else None
-        if nxt is not None and seen_next != nxt:
-            open_trip = dict(kind="trip", **key, pricing_plan_id=attrs["pricing_plan_id"],
-                             start_time=attrs["last_reported"], start_lat=attrs["lat"],
-                             start_lon=attrs["lon"])
-            free, fss = False, None
-    if open_trip is not None:
-        emit(open_trip)
-    emit(dict(kind="state", **key, **attrs, is_free=free, free_state_start=fss))
-    return out
-
-
-def _fold_bike(table):
-    import pyarrow as pa
-    cols = {name: table.column(name).to_pylist() for name in table.column_names}
-    out = _fold_rows(cols)
-    return pa.table({f: pa.array(out[f], type=_ARROW_SCHEMA.field(f).type) for f in out},
-                    schema=_ARROW_SCHEMA)
-
-
-_ARROW_SCHEMA = to_arrow_schema(FOLD_SCHEMA)
-
-
-# Ship this module's functions to Python workers by value, so the workers do
-# not need the package installed (on a cluster it can also go in --py-files).
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+from velotide.schemas import ATTRIBUTES, BIKE_KEY, STATE_COLUMNS, TRIP_COLUMNS
+
+TRIP_VALUES = [c for c in TRIP_COLUMNS if c not in BIKE_KEY]
+
+
+def _trip(left: Column, back: Column | None = None) -> Column:
+    """The trip that begins after one observation and ends at another, if any."""
+    end = {"end_time": ("last_reported", "timestamp"), "end_lat": ("lat", "float"), "end_lon": ("lon", "float")}
+    start = {"start_time": "last_reported", "start_lat": "lat", "start_lon": "lon", "pricing_plan_id": "pricing_plan_id"}
+    return F.struct(*[
+        (left[start[c]] if c in start else F.lit(None).cast(end[c][1]) if back is None else back[end[c][0]]).alias(c)
+        for c in TRIP_VALUES])
+
+
+def _stretch(begun: Column, first: Column, last: Column, since: Column, stayed: Column, trips: Column) -> Column:
+    """begun: time of the first observation; stayed: whether the bike never left."""
+    return F.struct(begun.alias("begun"), first.alias("first"), last.alias("last"), since.alias("since"),
+                    stayed.alias("stayed"), trips.alias("trips"))
+
+
+def observed() -> Column:
+    """An observation as a stretch of its own."""
+    seen = F.struct(*ATTRIBUTES, "next_time")
+    no_trips = F.filter(F.array(_trip(seen)), lambda trip: F.lit(False))
+    return _stretch(F.col("system_update_time"), seen, seen, F.col("last_reported"), F.lit(True), no_trips)
+
+
+def joined(a: Column, b: Column) -> Column:
+    """Stretch a followed by stretch b."""
+    stayed = F.coalesce(a["last"]["next_time"] == b["begun"], F.lit(False))
+    between = F.when(stayed, F.slice(b["trips"], 1, 0)).otherwise(F.array(_trip(a["last"], b["first"])))
+    return _stretch(a["begun"], a["first"], b["last"],
+                    F.when(stayed & b["stayed"], F.least(a["since"], b["since"])).otherwise(b["since"]),
+                    stayed & a["stayed"] & b["stayed"], F.concat(a["trips"], between, b["trips"]))
+
+
+def _joined_in_order(stretches: str) -> Column:
+    """All stretches of a group, by time, as one."""
+    return F.aggregate(F.slice(stretches, 2, F.size(stretches)), F.col(stretches)[0], joined)
 
 
 def fold(accepted: DataFrame) -> DataFrame:
-    """Fold every bike's observations (with next_time) into final state and
-    trips; `kind` tells 'state' rows from 'trip' rows."""
-    cols = [*BIKE_KEY, "system_update_time", *ATTRIBUTES, "next_time"]
-    return accepted.select(*cols).groupBy(*BIKE_KEY).applyInArrow(_fold_bike, FOLD_SCHEMA)
+    """One row per bike with the stretch of all its observations (with
+    next_time, the feed's next snapshot)."""
+    rows = accepted.repartition(*BIKE_KEY).select(*BIKE_KEY, F.to_date("system_update_time").alias("day"), observed().alias("s"))
+    days = rows.groupBy(*BIKE_KEY, "day").agg(F.sort_array(F.collect_list("s")).alias("s")).select(
+        *BIKE_KEY, _joined_in_order("s").alias("s"))
+    return days.groupBy(*BIKE_KEY).agg(F.sort_array(F.collect_list("s")).alias("s")).select(
+        *BIKE_KEY, _joined_in_order("s").alias("s"))
 
 
 def fold_state(folded: DataFrame) -> DataFrame:
-    return folded.where(F.col("kind") == "state").select(*STATE_COLUMNS)
+    """The last values of every bike; it is free if no snapshot came after."""
+    free = F.col("s.last.next_time").isNull()
+    return folded.select(*BIKE_KEY, *[f"s.last.{c}" for c in ATTRIBUTES], free.alias("is_free"),
+                         F.when(free, F.col("s.since")).alias("free_state_start")).select(*STATE_COLUMNS)
 
 
 def fold_trips(folded: DataFrame) -> DataFrame:
-    return folded.where(F.col("kind") == "trip").select(*TRIP_COLUMNS)
+    """All trips; a bike missing from the snapshot after its last observation
+    is on an open one."""
+    last = F.col("s.last")
+    still_out = F.when(last["next_time"].isNotNull(), F.array(_trip(last))).otherwise(F.slice("s.trips", 1, 0))
+    return folded.select(*BIKE_KEY, F.inline(F.concat("s.trips", still_out))).select(*TRIP_COLUMNS)
