@@ -28,6 +28,10 @@ def duck(data_dir: str, files: str = "") -> duckdb.DuckDBPyConnection:
 def _norm_value(v):
     if v is None:
         return None
+    if isinstance(v, dict):
+        v = tuple(v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm_value(x) for x in v)
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"

@@ -32,6 +32,8 @@ CASES = [
     ("long_idle_bikes", archive.long_idle_bikes, archive_sql.LONG_IDLE_BIKES_SQL),
     ("overdue_open_trips", archive.overdue_open_trips, archive_sql.OVERDUE_OPEN_TRIPS_SQL),
     ("origin_destination_grid", archive.origin_destination_grid, archive_sql.ORIGIN_DESTINATION_GRID_SQL),
+    ("ridden_distance_by_bike", archive.ridden_distance_by_bike, archive_sql.RIDDEN_DISTANCE_BY_BIKE_SQL),
+    ("stockouts_by_cell", archive.stockouts_by_cell, archive_sql.STOCKOUTS_BY_CELL_SQL),
     ("low_range_available_bikes", archive.low_range_available_bikes, archive_sql.LOW_RANGE_AVAILABLE_BIKES_SQL),
     ("clock_regressions", archive.clock_regressions, archive_sql.CLOCK_REGRESSIONS_SQL),
     ("top_bikes_by_distance", archive.top_bikes_by_distance, archive_sql.TOP_BIKES_BY_DISTANCE_SQL),

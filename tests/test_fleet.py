@@ -25,6 +25,7 @@ def same(a, b):
     (fleet.commit_fleet_update, fleet_sql.COMMIT_FLEET_UPDATE_SQL),
     (fleet.regular_fleet_updates, fleet_sql.REGULAR_FLEET_UPDATES_SQL),
     (fleet.revenue_by_bike, fleet_sql.REVENUE_BY_BIKE_SQL),
+    (fleet.load_pricing_plans, fleet_sql.LOAD_PRICING_PLANS_SQL),
     (requests.search_demand_gaps, requests_sql.SEARCH_DEMAND_GAPS_SQL),
 ])
 def test_job_equals_its_statement(spark, data_dir, duck_con, job, sql):
@@ -128,6 +129,20 @@ def test_a_rate_without_interval_is_due_once(spark):
     assert [r[0] for r in rides.select(pricing.charge(F.col("minutes"), F.lit(1.0), steps)).collect()] == [1.0, 3.0, 4.0]
 
 
+def test_price_periods(spark):
+    # Made-up lists: a price as text, a list without the plan, one that arrives late and changes the name, a repeated id.
+    plan = '{"plan_id":"a","name":"%s","currency":"EUR","price":%s,"per_min_pricing":[{"start":0,"rate":%s,"interval":10}]}'
+    lists = [(1000, plan % ("Jour", "1.5", "1")), (2000, plan % ("Jour", '"1.50"', "1.0")), (3000, ""), (4000, plan % ("Jour", "1.5", "1")),
+             (5000, plan % ("Jour", "1.5", "1") + "," + plan % ("Other", "9", "9")), (1500, plan % ("Nuit", "1.5", "1"))]
+    docs = [(i, "p", '{"last_updated":%d,"data":{"plans":[%s]}}' % x) for i, x in enumerate(lists)]
+    found = pricing.price_periods(pricing.price_lists(
+        spark.createDataFrame(docs, "doc_id long, feed_id string, body string"),
+        spark.createDataFrame([("p", "f")], "feed_id string, bike_feed_id string")))
+    seconds = found.select(F.unix_seconds("valid_from"), F.unix_seconds("valid_to"), "plan_name", "price")
+    assert sorted(map(tuple, seconds.collect())) == [
+        (1000, 1500, "Jour", 1.5), (1500, 2000, "Nuit", 1.5), (2000, 3000, "Jour", 1.5), (4000, None, "Jour", 1.5)]
+
+
 def test_charges(spark):
     # Made-up prices: a quoted price, two steps, a repeated list, a plan that is missing for a while.
     plan = ('{"plan_id":"a","currency":"EUR","price":"1.50","per_min_pricing":'

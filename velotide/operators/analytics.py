@@ -195,3 +195,55 @@ def _not_first(timeline: DataFrame) -> DataFrame:
     return (timeline.select("feed_id", "system_update_time",
                             F.lag("system_update_time").over(w).alias("_prev"))
             .where(F.col("_prev").isNotNull()).select(*SNAPSHOT_KEY))
+
+
+def ridden_distance_by_bike(annotated: DataFrame) -> DataFrame:
+    """Distance really ridden per bike, from the range its battery lost.
+
+    A closed trip on which the range fell is measured by the loss.  Any other
+    covered its straight line times the feed's detour factor, which is what the
+    feed's measured trips covered for each straight kilometre.
+    """
+    range_after = F.lead("current_range_meters").over(Window.partitionBy(*BIKE_KEY).orderBy("system_update_time"))
+    closed = (annotated.withColumn("range_after", range_after).where(departs_after() & F.col("next_seen").isNotNull())
+              .select(*BIKE_KEY, "current_range_meters", "range_after", F.col("lat").alias("start_lat"),
+                      F.col("lon").alias("start_lon"), F.col("next_lat").alias("end_lat"), F.col("next_lon").alias("end_lon")))
+    measured = (F.col("current_range_meters") > F.col("range_after")) & (F.col("range_after") > 0)
+    trips = closed.select(*BIKE_KEY, trip_km().alias("km"), F.coalesce(measured, F.lit(False)).alias("measured"),
+                          ((F.col("current_range_meters") - F.col("range_after")) / 1000).alias("lost_km"))
+    bikes = trips.groupBy(*BIKE_KEY).agg(
+        F.count(F.lit(1)).alias("n_trips"), _count_if(F.col("measured")).alias("n_measured"), F.sum("km").alias("straight_km"),
+        F.sum(F.when(F.col("measured"), F.col("lost_km")).otherwise(0.0)).alias("lost_km"),
+        F.sum(F.when(F.col("measured"), F.col("km")).otherwise(0.0)).alias("measured_km"),
+        F.sum(F.when(F.col("measured"), 0.0).otherwise(F.col("km"))).alias("other_km"))
+    detours = bikes.groupBy("feed_id").agg(
+        F.coalesce(F.sum("lost_km") / F.nullif(F.sum("measured_km"), F.lit(0.0)), F.lit(1.0)).alias("detour"))
+    return bikes.join(detours, "feed_id").select(
+        *BIKE_KEY, "n_trips", "n_measured", "straight_km", (F.col("lost_km") + F.col("other_km") * F.col("detour")).alias("ridden_km"))
+
+
+def stockouts_by_cell(annotated: DataFrame, timeline: DataFrame, cells_per_degree: int = 100) -> DataFrame:
+    """Per grid cell and hour of day: how long a bike could be rented there,
+    how long none could, and how many trips began.
+
+    A snapshot stands until the feed's next one and counts towards its own
+    hour; the last one stands for no time.
+    """
+    stands = F.coalesce(seconds_between("system_update_time", "next_time"), F.lit(0))
+    hour = F.hour("system_update_time").alias("hour_of_day")
+    cell = ["feed_id", "lat_cell", "lon_cell"]
+    listed = annotated.select(
+        "feed_id", grid_cell("lat", cells_per_degree).alias("lat_cell"), grid_cell("lon", cells_per_degree).alias("lon_cell"),
+        "system_update_time", "next_time", (~F.col("is_reserved") & ~F.col("is_disabled")).alias("rentable"), departs_after().cast("int").alias("departs"))
+    snapshots = listed.groupBy(*cell, "system_update_time", "next_time").agg(
+        F.max("rentable").alias("stocked"), F.sum("departs").alias("n_departures"))
+    hours = snapshots.groupBy(*cell, hour).agg(
+        F.sum(F.when(F.col("stocked"), stands).otherwise(0)).alias("stocked_seconds"), F.sum("n_departures").alias("n_departures"))
+    # At most 24 entries per cell; hours in which nothing was listed are filled in from them.
+    by_hour = F.map_from_entries(F.collect_list(F.struct("hour_of_day", F.struct("stocked_seconds", "n_departures"))))
+    day = hours.groupBy(*cell).agg(by_hour.alias("seen")).select(*cell, "seen", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour_of_day"))
+    total = timeline.groupBy("feed_id", hour).agg(F.sum(stands).alias("seconds"))
+    stocked = F.coalesce(F.col("seen")[F.col("hour_of_day")]["stocked_seconds"], F.lit(0)).cast("long")
+    return day.join(total, ["feed_id", "hour_of_day"], "left").select(
+        *cell, "hour_of_day", stocked.alias("stocked_seconds"), (F.coalesce("seconds", F.lit(0)) - stocked).cast("long").alias("empty_seconds"),
+        F.coalesce(F.col("seen")[F.col("hour_of_day")]["n_departures"], F.lit(0)).cast("long").alias("n_departures"))

@@ -17,30 +17,68 @@ from velotide.sources.documents import is_json, last_updated_seconds, number
 MICROS_A_MINUTE = 60_000_000.0
 
 
+def received_lists(plan_documents: DataFrame) -> DataFrame:
+    """Every readable list as it arrived: feed_id, doc_id, valid_from, plans."""
+    return (plan_documents.withColumn("doc", F.from_json("body", PLAN_DOCUMENT_SCHEMA))
+            .where(is_json(F.col("body")))
+            .select("feed_id", "doc_id", F.timestamp_seconds(last_updated_seconds()).alias("valid_from"),
+                    F.col("doc.data.plans").alias("plans"))
+            .where("valid_from is not null"))
+
+
 def price_lists(plan_documents: DataFrame, plan_feeds: DataFrame) -> DataFrame:
+    """The price lists of landed documents in order of time (see `in_order`)."""
+    return in_order(received_lists(plan_documents), plan_feeds)
+
+
+def in_order(received: DataFrame, plan_feeds: DataFrame) -> DataFrame:
     """One row per list: feed_id (of the bikes), valid_from, valid_until (NULL
     for the last) and its plans.  Of lists with one time the last arrival holds."""
-    parsed = (plan_documents.withColumn("doc", F.from_json("body", PLAN_DOCUMENT_SCHEMA))
-              .where(is_json(F.col("body")))
-              .select("feed_id", "doc_id", F.timestamp_seconds(last_updated_seconds()).alias("valid_from"),
-                      F.col("doc.data.plans").alias("plans"))
-              .where("valid_from is not null"))
-    lists = (parsed.join(plan_feeds.select("feed_id", "bike_feed_id"), "feed_id")
+    lists = (received.join(plan_feeds.select("feed_id", "bike_feed_id"), "feed_id")
              .groupBy(F.col("bike_feed_id").alias("feed_id"), "valid_from")
              .agg(F.max_by("plans", "doc_id").alias("plans")))
     until = F.lead("valid_from").over(Window.partitionBy("feed_id").orderBy("valid_from"))
     return lists.withColumn("valid_until", until)
 
 
+def first_of_each(plans: Column) -> Column:
+    """The plans of a list; of those with one id the first holds."""
+    ids = F.transform(plans, lambda p: p["plan_id"])
+    return F.filter(plans, lambda p, i: F.array_position(ids, p["plan_id"]) == i + 1)
+
+
+def price_periods(lists: DataFrame) -> DataFrame:
+    """How long each plan was on offer on the same terms.
+
+    A period spans consecutive lists that offer the plan with equal name,
+    currency, price and steps, numbers compared by value; a list without the
+    plan ends it.  Plans without an id are left out.
+    """
+    def step(s: Column) -> Column:
+        whole = [number(s[c]).cast("int").alias(c) for c in ("start", "interval", "end")]
+        return F.struct(whole[0], number(s["rate"]).alias("rate"), *whole[1:])
+
+    plan = F.col("plan")
+    terms = F.struct(plan["name"].alias("plan_name"), plan["currency"].alias("currency"), number(plan["price"]).alias("price"),
+                     F.transform(plan["per_min_pricing"], step).alias("per_min_pricing"))
+    offers = (lists.select("feed_id", "valid_from", "valid_until", F.explode(first_of_each(F.col("plans"))).alias("plan"))
+              .select("feed_id", plan["plan_id"].alias("plan_id"), "valid_from", "valid_until", terms.alias("terms")))
+    w = Window.partitionBy("feed_id", "plan_id").orderBy("valid_from")
+    goes_on = (F.lag("valid_until").over(w) == F.col("valid_from")) & F.lag("terms").over(w).eqNullSafe(F.col("terms"))
+    numbered = (offers.withColumn("begins", F.when(goes_on, 0).otherwise(1))
+                .withColumn("period", F.sum("begins").over(w)))
+    periods = numbered.groupBy("feed_id", "plan_id", "period").agg(
+        F.min("valid_from").alias("valid_from"), F.max_by("valid_until", "valid_from").alias("valid_to"), F.first("terms").alias("terms"))
+    return periods.select(F.col("feed_id").alias("bike_feed_id"), "plan_id", "valid_from", "valid_to", "terms.*")
+
+
 def daily_prices(lists: DataFrame, first: Column, last: Column) -> DataFrame:
     """The plans of each list, one row for each day from `first` to `last` on
     which the list is in force.  Plans without a usable price are left out; of
     plans with one id in a list the first holds."""
-    ids = F.transform("plans", lambda p: p["plan_id"])
-    plans = F.filter("plans", lambda p, i: F.array_position(ids, p["plan_id"]) == i + 1)
     begin, end = F.greatest("valid_from", first), F.least("valid_until", last)
     spread = (lists.where(begin <= end)
-              .select("feed_id", "valid_from", "valid_until", F.explode(plans).alias("plan"),
+              .select("feed_id", "valid_from", "valid_until", F.explode(first_of_each(F.col("plans"))).alias("plan"),
                       F.sequence(F.to_date(begin), F.to_date(end)).alias("days")))
     return (spread.select("feed_id", F.col("plan.plan_id").alias("pricing_plan_id"), "valid_from", "valid_until",
                           F.col("plan.currency").alias("currency"), number(F.col("plan.price")).alias("price"),

@@ -236,6 +236,17 @@ def origin_destination_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.origin_destination_grid(trips_from_history(spark, data_dir))
 
 
+def ridden_distance_by_bike(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance really ridden per bike, estimated from the range its battery lost."""
+    return analytics.ridden_distance_by_bike(annotated_history(spark, data_dir))
+
+
+def stockouts_by_cell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where and at what hours an area had no bike to rent, beside its departures."""
+    view = archive_view(spark, data_dir)
+    return analytics.stockouts_by_cell(history.annotate(view.accepted), view.timeline)
+
+
 def low_range_available_bikes(spark: SparkSession, data_dir: str,
                               threshold_m: int = 5000) -> DataFrame:
     return analytics.low_range_available(fleet_state_from_history(spark, data_dir), threshold_m)

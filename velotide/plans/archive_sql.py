@@ -267,6 +267,46 @@ SELECT feed_id,
 FROM trips WHERE end_time IS NOT NULL GROUP BY ALL
 """
 
+RIDDEN_DISTANCE_BY_BIKE_SQL = "WITH " + SEQUENCE_CTE + f""",
+ranged AS (
+  SELECT *, lead(current_range_meters) OVER (PARTITION BY feed_id, system_id, bike_id ORDER BY system_update_time) AS r1
+  FROM seq),
+ridden AS (
+  SELECT feed_id, system_id, bike_id, current_range_meters > r1 AND r1 > 0 AS measured,
+         (current_range_meters - r1) / 1000.0 AS lost, {TRIP_KM} AS km
+  FROM (SELECT *, lat AS start_lat, lon AS start_lon, next_lat AS end_lat, next_lon AS end_lon FROM ranged
+        WHERE next_time IS NOT NULL AND next_seen <> next_time) x),
+detours AS (
+  SELECT feed_id, CASE WHEN coalesce(sum(km) FILTER (measured), 0) = 0 THEN 1
+                       ELSE sum(lost) FILTER (measured) / sum(km) FILTER (measured) END AS detour
+  FROM ridden GROUP BY feed_id)
+SELECT feed_id, system_id, bike_id, count(*) AS n_trips, count(*) FILTER (measured) AS n_measured, sum(km) AS straight_km,
+       sum(CASE WHEN measured THEN lost ELSE km * detour END) AS ridden_km
+FROM ridden JOIN detours USING (feed_id) GROUP BY ALL
+"""
+
+STOCKOUTS_BY_CELL_SQL = "WITH " + SEQUENCE_CTE + """,
+placed AS (
+  SELECT *, CAST(floor(CAST(lat AS DOUBLE) * 100) AS INTEGER) AS lat_cell,
+         CAST(floor(CAST(lon AS DOUBLE) * 100) AS INTEGER) AS lon_cell FROM seq),
+stands AS (
+  SELECT feed_id, system_update_time, hour(system_update_time) AS h,
+         CAST(epoch(next_time) - epoch(system_update_time) AS BIGINT) AS s FROM timeline WHERE next_time IS NOT NULL),
+totals AS (SELECT feed_id, h, sum(s) AS s FROM stands GROUP BY ALL),
+stocked AS (
+  SELECT feed_id, lat_cell, lon_cell, h, sum(s) AS s
+  FROM (SELECT DISTINCT feed_id, lat_cell, lon_cell, system_update_time FROM placed WHERE NOT is_reserved AND NOT is_disabled) x
+  JOIN stands USING (feed_id, system_update_time) GROUP BY ALL),
+left_from AS (
+  SELECT feed_id, lat_cell, lon_cell, hour(system_update_time) AS h, count(*) AS n FROM placed
+  WHERE next_time IS NOT NULL AND (next_seen IS NULL OR next_seen <> next_time) GROUP BY ALL),
+cells AS (SELECT DISTINCT feed_id, lat_cell, lon_cell, CAST(r.h AS BIGINT) AS h FROM placed, range(24) r(h))
+SELECT feed_id, lat_cell, lon_cell, CAST(h AS INTEGER) AS hour_of_day, CAST(coalesce(stocked.s, 0) AS BIGINT) AS stocked_seconds,
+       CAST(coalesce(totals.s, 0) - coalesce(stocked.s, 0) AS BIGINT) AS empty_seconds, coalesce(n, 0) AS n_departures
+FROM cells LEFT JOIN totals USING (feed_id, h) LEFT JOIN stocked USING (feed_id, lat_cell, lon_cell, h)
+LEFT JOIN left_from USING (feed_id, lat_cell, lon_cell, h)
+"""
+
 LOW_RANGE_AVAILABLE_BIKES_SQL = "WITH " + SEQUENCE_CTE + f"""
 SELECT feed_id, system_id, bike_id, lat, lon, vehicle_type_id, current_range_meters, station_id
 FROM state WHERE {_AVAILABLE} AND current_range_meters > 0 AND current_range_meters < 5000

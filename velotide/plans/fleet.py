@@ -156,6 +156,30 @@ def revenue_by_bike(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.revenue_by_bike(closed, lists, first, last)
 
 
+def load_pricing_plans(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Price history: each plan's terms with the period in which they were in force.
+
+    The periods go to the table that each price feed names, bodies that are not
+    JSON to `quarantine`; both are replaced in one commit, as a late list can
+    split a period.
+    """
+    store = BatchStore(spark, root or scratch_path(spark, "prices"))
+    landed, feeds = read_table(spark, data_dir, "plan_documents"), read_table(spark, data_dir, "plan_feeds")
+    version = max(store.committed(), default=-1) + 1
+    lists = pricing.in_order(pricing.received_lists(landed).where("plans is not null"), feeds)
+    periods = materialize(pricing.price_periods(lists), "price-periods")
+    tables = sorted(r.target_table for r in feeds.select("target_table").distinct().collect())
+    for table in tables:
+        store.retire(table)
+        own = feeds.where(F.col("target_table") == table).select("bike_feed_id")
+        store.write(periods.join(own, "bike_feed_id", "left_semi"), table, version)
+    store.retire("quarantine")
+    store.write(landed.where(~documents.is_json(F.col("body"))), "quarantine", version)
+    store.commit(version)
+    stored = [store.read(table, periods.schema, [version]) for table in tables]
+    return reduce(DataFrame.unionByName, stored, periods.limit(0))
+
+
 def difference(old: DataFrame, new: DataFrame) -> DataFrame:
     """Rows to remove from `old` and to add to it to get `new`, repeated rows
     by number, in one grouping of both."""

@@ -37,6 +37,28 @@ FROM timed t LEFT JOIN plans p
 GROUP BY feed_id, system_id, bike_id, currency
 """
 
+LOAD_PRICING_PLANS_SQL = """
+WITH valid AS MATERIALIZED (SELECT feed_id, doc_id, CASE WHEN json_valid(body) THEN body END AS body FROM plan_documents),
+lists AS (
+  SELECT f.bike_feed_id, to_timestamp(CAST(body->>'last_updated' AS BIGINT)) AS valid_from, arg_max(body, doc_id) AS list
+  FROM valid JOIN plan_feeds f USING (feed_id) WHERE body IS NOT NULL GROUP BY ALL),
+numbered AS (SELECT *, row_number() OVER w AS nr, lead(valid_from) OVER w AS until
+             FROM lists WINDOW w AS (PARTITION BY bike_feed_id ORDER BY valid_from)),
+offers AS (
+  SELECT bike_feed_id, valid_from, until, nr, p->>'plan_id' AS plan_id, p->>'name' AS plan_name, p->>'currency' AS currency,
+         CAST(p->>'price' AS DOUBLE) AS price,
+         list_transform(json_extract(p, '$.per_min_pricing[*]'), lambda s: {
+           'start': CAST(s->>'start' AS INTEGER), 'rate': CAST(s->>'rate' AS DOUBLE),
+           'interval': CAST(s->>'interval' AS INTEGER), 'end': CAST(s->>'end' AS INTEGER)}) AS per_min_pricing
+  FROM (SELECT *, unnest(json_extract(list, '$.data.plans[*]')) AS p FROM numbered) x),
+islands AS (
+  SELECT *, nr - row_number() OVER (PARTITION BY bike_feed_id, plan_id, plan_name, currency, price, per_min_pricing ORDER BY nr) AS island
+  FROM offers)
+SELECT bike_feed_id, plan_id, min(valid_from) AS valid_from, arg_max_null(until, nr) AS valid_to,
+       plan_name, currency, price, per_min_pricing
+FROM islands GROUP BY bike_feed_id, plan_id, plan_name, currency, price, per_min_pricing, island
+"""
+
 
 def _night_sql(night: str, before: str) -> str:
     """What a nightly run stores and applies, from all snapshots before it."""

@@ -101,6 +101,7 @@ PLAN_DOCUMENT_SCHEMA = T.StructType([
     T.StructField("data", T.StructType([
         T.StructField("plans", T.ArrayType(T.StructType([
             T.StructField("plan_id", T.StringType()),
+            T.StructField("name", T.StringType()),
             T.StructField("currency", T.StringType()),
             T.StructField("price", T.StringType()),
             T.StructField("per_min_pricing", T.ArrayType(T.StructType([
