@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from velotide.llm import decontaminate, licence_texts, licences, lines, lm, quality, repeats, similar
@@ -64,27 +65,26 @@ def test_bands_reach_the_recall():
     assert 1 - (1 - 0.8 ** rows) ** bands >= 0.9995 and bands * rows <= similar.MOST_HASHES
 
 
-def test_language_model_scores(corpus, texts):
-    single, pair = Counter(), Counter()
+@pytest.mark.parametrize("order, least", [(1, 1), (2, 2), (3, 1), (3, 2), (4, 3)])
+def test_language_model_scores(corpus, texts, order, least):
+    seen = Counter()
     for _, text in texts:
-        w = words_of(text)
-        single.update(w)
-        pair.update(zip(w, w[1:]))
-    total = sum(single.values())
+        w = tuple(words_of(text))
+        seen.update(w[i:i + n] for n in range(1, order + 1) for i in range(len(w) - n + 1))
+    total = sum(n for gram, n in seen.items() if len(gram) == 1)
+
+    def backoff(gram):
+        if len(gram) == 1:
+            return math.log(seen[gram] / total)
+        return math.log(seen[gram] / seen[gram[:-1]]) if seen[gram] >= least else math.log(0.4) + backoff(gram[1:])
 
     def score(w):
-        found = 0.0
-        for i, x in enumerate(w):
-            if i and pair[w[i - 1], x] >= 2:
-                found += math.log(pair[w[i - 1], x] / single[w[i - 1]])
-            else:
-                found += math.log(single[x] / total) + (math.log(0.4) if i else 0)
-        return len(w), round(found, 6)
-
-    got = lm.add_lm_scores(corpus).collect()
+        return len(w), round(sum(backoff(tuple(w[max(0, i - order + 1):i + 1])) for i in range(len(w))), 6) + 0.0
+
+    got = lm.add_lm_scores(corpus, order=order, least=least).collect()
     assert Counter((r.doc_id, r.n_tokens, round(r.lm_score, 6) + 0.0) for r in got) == \
         Counter((key, *score(words_of(text))) for key, text in texts)
-    assert lm.add_lm_scores(corpus.where(F.lit(False))).count() == 0
+    assert lm.add_lm_scores(corpus.where(F.lit(False)), order=order).count() == 0
 
 
 def test_benchmark_passages(corpus, texts, spark, monkeypatch):
