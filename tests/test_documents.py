@@ -5,8 +5,10 @@ import json
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from velotide.plans import feeds
+from velotide.sources import documents, registry
 
 REQ_TEXT = ["system_id", "bike_id", "vehicle_type_id", "pricing_plan_id"]
 
@@ -180,3 +182,21 @@ def test_ingest_log_statuses(spark, data_dir):
     counts = {r["status"]: r["count"] for r in log.groupBy("status").count().collect()}
     assert counts.get("accepted") == feeds.accept_newer_documents(spark, data_dir).count()
     assert sum(counts.values()) == spark.read.parquet(f"{data_dir}/feed_documents.parquet").count()
+
+
+def test_each_feed_goes_through_the_transform_it_names(spark, small_dir, tmp_path):
+    registry.register_transform("marked_bikes", lambda parsed: documents.flatten(parsed).withColumn("bike_id", F.concat(F.lit("new-"), "bike_id")))
+    feeds_table = spark.read.parquet(f"{small_dir}/feed_registry.parquet")
+    chosen = feeds_table.agg(F.min("feed_id")).first()[0]
+    parser = F.when(F.col("feed_id") == chosen, "marked_bikes").otherwise(F.col("parser"))
+    feeds_table.withColumn("parser", parser).write.parquet(f"{tmp_path}/feed_registry.parquet")
+    docs = spark.read.parquet(f"{small_dir}/feed_documents.parquet")
+    docs.write.parquet(f"{tmp_path}/feed_documents.parquet")
+    got, plain = (feeds.feed_transform_registry(spark, str(d)) for d in (tmp_path, small_dir))
+    ours = docs.where(F.col("feed_id") == chosen).select("doc_id")
+    marked = got.where("parser = 'marked_bikes'")
+    assert marked.count() == plain.join(ours, "doc_id").count() > 0
+    assert marked.where("bike_id not like 'new-%'").count() == 0
+    others = got.where("parser != 'marked_bikes'")
+    assert others.exceptAll(plain.join(ours, "doc_id", "left_anti").select(others.columns)).count() == 0
+    assert others.count() + marked.count() == plain.count()
