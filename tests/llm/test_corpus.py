@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -87,6 +88,28 @@ def test_language_model_scores(corpus, texts, order, least):
     assert lm.add_lm_scores(corpus.where(F.lit(False)), order=order).count() == 0
 
 
+def test_ngrams_are_counted_in_turns(corpus, monkeypatch):
+    whole = lm.add_lm_scores(corpus).select("doc_id", "n_tokens", F.round("lm_score", 6)).collect()
+    asked, ask = [], lm.ask_counts
+    monkeypatch.setattr(lm, "BLOCKS_A_PART", 1)
+    monkeypatch.setattr(lm, "ask_counts", lambda *args: asked.append(args[-1]) or ask(*args))
+    assert Counter(lm.add_lm_scores(corpus.repartition(8)).select("doc_id", "n_tokens", F.round("lm_score", 6)).collect()) == Counter(whole)
+    # No turn has all parts, and together they have each part once.
+    assert len(asked) == lm.TURNS and sorted(p for parts in asked for p in parts) == list(range(sum(map(len, asked))))
+
+
+def test_python_gets_few_megabytes_at_a_time(spark):
+    from velotide.session import bound_python_batches
+
+    def count(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], ["n"])
+
+    bound_python_batches(spark)
+    rows = spark.range(0, 20, 1, 1).select(F.repeat(F.lit("x"), 1_000_000).alias("text"))
+    assert max(r.n for r in rows.mapInArrow(count, "n long").collect()) < 10
+
+
 def test_benchmark_passages(corpus, texts, spark, monkeypatch):
     source = next(t for k, t in texts if k == 30).split()
     items = [(1, " ".join(source[50:80]).upper().replace("É", "é")), (2, "日本"), (3, None), (4, "..."), (None, " ".join(source[:13])),

@@ -18,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
+from ..session import bound_python_batches
 from .common import add_from_text, read_table
 
 SPACE = "▁"
@@ -225,6 +226,7 @@ def decode(df: DataFrame, model: PieceModel, ids: str = "ids", text: str = "deco
     Null and empty lists give the empty text.  A column already named `text`
     is replaced.
     """
+    bound_python_batches(df.sparkSession)
     keep = [c for c in df.columns if c.lower() != text.lower()]
     schema = T.StructType([df.schema[c] for c in keep] + [T.StructField(text, T.StringType())])
 
