@@ -200,3 +200,19 @@ def test_each_feed_goes_through_the_transform_it_names(spark, small_dir, tmp_pat
     others = got.where("parser != 'marked_bikes'")
     assert others.exceptAll(plain.join(ours, "doc_id", "left_anti").select(others.columns)).count() == 0
     assert others.count() + marked.count() == plain.count()
+
+
+def test_bikes_are_told_apart_by_both_ids(spark):
+    def body(*ids):
+        bikes = [{"system_id": s, "bike_id": b, "lat": 1.5, "lon": 1.5, "is_reserved": False, "is_disabled": False, "vehicle_type_id": "v",
+                  "last_reported": 1, "current_range_meters": 1, "pricing_plan_id": "p"} for s, b in ids]
+        return json.dumps({"last_updated": 1, "ttl": 1, "data": {"bikes": bikes}})
+    docs = spark.createDataFrame([(1, "f", body(("a", "bc"), ("ab", "c"), ("1:a", "b"))), (2, "f", body(("a", "b"), ("x", "y"), ("a", "b")))],
+                                 "doc_id long, feed_id string, body string").withColumn("fetched_at", F.current_timestamp())
+    rows = documents.verdicts(documents.parse(docs)).collect()
+    assert {r.doc_id: r.reason for r in rows} == {1: None, 2: "duplicate_bike"}
+
+
+def test_bodies_are_judged_once(spark, small_dir):
+    plan = feeds.document_view(spark, small_dir).accepted._jdf.queryExecution().executedPlan().toString()
+    assert "from_json" not in plan and "parseJson" not in plan

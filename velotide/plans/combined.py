@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from velotide.operators import history, usage, validation
 from velotide.plans.feeds import DocumentView
 from velotide.schemas import OBSERVATION_COLUMNS, STATE_COLUMNS, TRIP_COLUMNS
+from velotide.session import materialize
 from velotide.sources.tables import feed_documents, feed_registry, sightings
 
 WEEK_END = "2026-12-08 00:00:00"
@@ -32,7 +33,9 @@ class CombinedHistory:
             marks = arch.timeline.groupBy("feed_id").agg(
                 F.unix_seconds(F.max("system_update_time")).alias("mark"))
         view = DocumentView(docs, marks)
-        parts.append(view.observations(feed_registry(spark, data_dir)).select(*OBSERVATION_COLUMNS))
+        # Stored, so that no later filter on these rows has the bodies parsed in the scan's few tasks.
+        loaded = view.observations(feed_registry(spark, data_dir)).select(*OBSERVATION_COLUMNS)
+        parts.append(materialize(loaded, "observations"))
         snaps.append(view.accepted.select("feed_id", "system_update_time"))
         obs, snapshots = parts[0], snaps[0]
         for p in parts[1:]:
