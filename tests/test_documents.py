@@ -216,3 +216,9 @@ def test_bikes_are_told_apart_by_both_ids(spark):
 def test_bodies_are_judged_once(spark, small_dir):
     plan = feeds.document_view(spark, small_dir).accepted._jdf.queryExecution().executedPlan().toString()
     assert "from_json" not in plan and "parseJson" not in plan
+
+
+def test_few_tasks_scan_whole_documents(spark, small_dir, tmp_path):
+    for i in range(8):
+        spark.read.parquet(f"{small_dir}/feed_documents.parquet").write.mode("append").parquet(f"{tmp_path}/feed_documents.parquet")
+    assert feeds.feed_documents(spark, str(tmp_path)).rdd.getNumPartitions() == 1
