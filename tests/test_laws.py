@@ -1,5 +1,7 @@
 """Laws that tie the jobs together, checked on the sf0.01 tables."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from velotide.plans import archive
@@ -130,3 +132,13 @@ def test_export_json_numbers_equal_source(spark, data_dir):
         obj, s = json.loads(r["json"]), src[(r["feed_id"], r["system_id"], r["bike_id"])]
         assert obj["lat"] == s["lat"] and obj["lon"] == s["lon"] and obj["distance"] == s["distance"]
         assert obj["current_range_meters"] == s["current_range_meters"]
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_observations_are_dealt_by_bike_once(spark, small_dir):
+    dealt = r"Exchange hashpartitioning\(feed_id#\d+, system_id#\d+, bike_id#\d+, \d+\), "
+    plan = plan_of(archive.fleet_state_from_history(spark, small_dir))
+    assert re.search(dealt + "REPARTITION", plan) and not re.search(dealt + "ENSURE", plan)
