@@ -142,3 +142,7 @@ def test_observations_are_dealt_by_bike_once(spark, small_dir):
     dealt = r"Exchange hashpartitioning\(feed_id#\d+, system_id#\d+, bike_id#\d+, \d+\), "
     plan = plan_of(archive.fleet_state_from_history(spark, small_dir))
     assert re.search(dealt + "REPARTITION", plan) and not re.search(dealt + "ENSURE", plan)
+
+
+def test_duplicate_keys_take_one_shuffle(spark, small_dir):
+    assert plan_of(archive.duplicate_sighting_keys(spark, small_dir)).count("Exchange ") == 1
