@@ -4,6 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from velotide.operators import tracking
 from velotide.plans import archive
 
 
@@ -146,3 +147,9 @@ def test_observations_are_dealt_by_bike_once(spark, small_dir):
 
 def test_duplicate_keys_take_one_shuffle(spark, small_dir):
     assert plan_of(archive.duplicate_sighting_keys(spark, small_dir)).count("Exchange ") == 1
+
+
+def test_a_snapshot_is_applied_in_one_pass_over_the_trips(spark, small_dir):
+    split = archive.LastSnapshotSplit(spark, small_dir)
+    _, trips = tracking.apply_snapshot(split.prior_state, split.prior_trips.alias("stored_trips"), split.snapshot)
+    assert trips._jdf.queryExecution().analyzed().toString().count("SubqueryAlias stored_trips") == 1
