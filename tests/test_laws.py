@@ -145,6 +145,11 @@ def test_observations_are_dealt_by_bike_once(spark, small_dir):
     assert re.search(dealt + "REPARTITION", plan) and not re.search(dealt + "ENSURE", plan)
 
 
+def test_observations_are_sorted_once(spark, small_dir):
+    by_bike = r"\bSort \[feed_id#\d+ ASC NULLS FIRST, system_id#"
+    assert len(re.findall(by_bike, plan_of(archive.fleet_state_from_history(spark, small_dir)))) == 1
+
+
 def test_duplicate_keys_take_one_shuffle(spark, small_dir):
     assert plan_of(archive.duplicate_sighting_keys(spark, small_dir)).count("Exchange ") == 1
 
