@@ -12,6 +12,8 @@ from tests.compare import assert_same_rows
 from velotide.operators import history, pricing, validation
 from velotide.plans import archive, feeds, fleet, fleet_sql, requests, requests_sql
 from velotide.schemas import TRIP_COLUMNS
+from velotide.sources.tables import sightings
+from velotide.streaming.ingest import MARK_SCHEMA
 from velotide.streaming.store import BatchStore
 from velotide.streaming.tracking import FleetTables
 
@@ -88,6 +90,12 @@ def test_updates_write_only_changes_and_storage_stays_bounded(spark, small_dir):
     sightings.unpersist()
 
 
+def test_new_sightings_stay_where_they_are(spark, small_dir):
+    marks = spark.createDataFrame([("metrovelo-zone-00", 0)], MARK_SCHEMA)
+    plan = fleet.new_sightings(sightings(spark, small_dir), marks)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastExchange" in plan and "Exchange hashpartitioning" not in plan
+
+
 def test_public_ids_change_with_each_spell(spark, small_dir):
     root = tempfile.mkdtemp(prefix="ids-")
     first = fleet.publish_rotated_feed(spark, small_dir, root)

@@ -36,20 +36,21 @@ def with_timeline(observations: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Observations of the given snapshots with their feed's next one."""
     w = Window.partitionBy("feed_id").orderBy("system_update_time")
     timeline = snapshots.select(*SNAPSHOT_KEY, F.lead("system_update_time").over(w).alias("next_time"))
-    return observations.join(timeline, SNAPSHOT_KEY)
+    return validation.join_timeline(observations, timeline)
 
 
 def new_sightings(archive: DataFrame, marks: DataFrame) -> DataFrame | None:
     """Rows of snapshots above their feed's mark; None if there are none.
 
     Two narrow columns tell when the first new snapshot was taken, so the scan
-    of all others skips what earlier runs have applied.
+    of all others skips what earlier runs have applied.  The marks, one row per
+    feed, go to the rows.
     """
     known = marks.select("feed_id", F.timestamp_seconds("mark").alias("_mark"))
 
     def above(rows: DataFrame) -> DataFrame:
         new = F.col("_mark").isNull() | (F.col("system_update_time") > F.col("_mark"))
-        return rows.join(known, "feed_id", "left").where(new).drop("_mark")
+        return rows.join(F.broadcast(known), "feed_id", "left").where(new).drop("_mark")
 
     first = above(archive.select(*SNAPSHOT_KEY)).agg(F.min(F.unix_micros("system_update_time"))).first()[0]
     return None if first is None else above(archive.where(F.col("system_update_time") >= F.timestamp_micros(F.lit(first))))
@@ -69,7 +70,9 @@ def update_fleet(fleet: FleetTables, archive: DataFrame) -> int | None:
         return None
     version = max(store.committed(), default=-1) + 1
     store.retire("marks")
-    store.write(validation.accepted_sightings(rows), "staging", version)
+    # A bike's rows are much alike: side by side they take little space, here and when dealt again.
+    accepted = validation.accepted_sightings(rows).sortWithinPartitions(*BIKE_KEY, "system_update_time")
+    store.write(accepted, "staging", version)
     staged = store.read("staging", OBSERVATION_SCHEMA, [version])
     store.write(staged.select(*SNAPSHOT_KEY).distinct(), "applied", version)
     snapshots = store.read("applied", APPLIED_SCHEMA, [version])
