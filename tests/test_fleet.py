@@ -96,6 +96,11 @@ def test_new_sightings_stay_where_they_are(spark, small_dir):
     assert "BroadcastExchange" in plan and "Exchange hashpartitioning" not in plan
 
 
+def test_public_rows_come_from_one_pass_over_the_archive(spark, small_dir):
+    public = fleet.publish_rotated_feed(spark, small_dir)
+    assert not [path for path in public.inputFiles() if "bike_sightings" in path]
+
+
 def test_public_ids_change_with_each_spell(spark, small_dir):
     root = tempfile.mkdtemp(prefix="ids-")
     first = fleet.publish_rotated_feed(spark, small_dir, root)

@@ -47,6 +47,11 @@ def spell_ids(annotated: DataFrame, earlier: DataFrame) -> DataFrame:
                         F.coalesce("known_id", "drawn").alias("public_id"))
 
 
+def private_rows(annotated: DataFrame) -> DataFrame:
+    """What the functions here need of annotated observations."""
+    return annotated.select(*[c for c in OBSERVATION_COLUMNS if c == "bike_id" or c not in PRIVATE], "next_time", "spell_id")
+
+
 def publishable(annotated: DataFrame, ids: DataFrame) -> DataFrame:
     """The observations under their spell's public id."""
     columns = ["public_id" if c == "bike_id" else c for c in OBSERVATION_COLUMNS if c == "bike_id" or c not in PRIVATE]

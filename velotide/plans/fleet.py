@@ -143,7 +143,8 @@ def publish_rotated_feed(spark: SparkSession, data_dir: str, root: str | None =
     at the end of one run keep their id in the next run with the same root.
     """
     store = BatchStore(spark, root or scratch_path(spark, "public-ids"))
-    annotated = history.annotate(archive_view(spark, data_dir).accepted)
+    # Stored, as both the ids and the public rows come from it.
+    annotated = materialize(release.private_rows(history.annotate(archive_view(spark, data_dir).accepted)), "spells")
     version = max(store.committed(), default=-1) + 1
     store.write(release.spell_ids(annotated, store.latest("ids", release.SPELL_ID_SCHEMA)), "ids", version)
     store.commit(version)
