@@ -28,9 +28,11 @@ class CombinedHistory:
         parts, snaps, marks = [], [], None
         if with_archive:
             arch = validation.ArchiveView(sightings(spark, data_dir))
-            parts.append(arch.accepted.select(*OBSERVATION_COLUMNS))
-            snaps.append(arch.timeline.select("feed_id", "system_update_time"))
-            marks = arch.timeline.groupBy("feed_id").agg(
+            # Stored, as the archive is judged whole for it and several steps use it.
+            known = materialize(arch.timeline, "timeline")
+            parts.append(validation.join_timeline(arch.rows, known).select(*OBSERVATION_COLUMNS))
+            snaps.append(known.select("feed_id", "system_update_time"))
+            marks = known.groupBy("feed_id").agg(
                 F.unix_seconds(F.max("system_update_time")).alias("mark"))
         view = DocumentView(docs, marks)
         # Stored, so that no later filter on these rows has the bodies parsed in the scan's few tasks.
@@ -45,7 +47,7 @@ class CombinedHistory:
         w = Window.partitionBy("feed_id").orderBy("system_update_time")
         timeline = snapshots.select("feed_id", "system_update_time",
                                     F.lead("system_update_time").over(w).alias("next_time"))
-        self.annotated = history.annotate(obs.join(timeline, ["feed_id", "system_update_time"]))
+        self.annotated = history.annotate(validation.join_timeline(obs, timeline))
 
     def state(self) -> DataFrame:
         return history.state(self.annotated).select(*STATE_COLUMNS)
